@@ -140,3 +140,58 @@ def restaurant_city_sql_stage(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 RESTAURANT_CITY_SQL_STAGE_SQL = ONLINE_CITY_STAGE.replace("__THIS__", "restaurants")
+
+
+# ---------------------------------------------------------------- attribute baskets
+
+def basket_items():
+    """Distinct, code-point-sorted items of a restaurant row: type, cost band, rating band and
+    online ordering, each present only when its source is usable."""
+    cost, rate = cost_for_two(), rating()
+    cost_band = (F.when(cost < 400, "cost=under 400").when(cost <= 800, "cost=400-800")
+                 .when(cost > 800, "cost=800+"))
+    rate_band = (F.when(rate < 3.5, "rating=under 3.5").when(rate <= 4.0, "rating=3.5-4.0")
+                 .when(rate > 4.0, "rating=4.0+"))
+    parts = F.array(F.concat(F.lit("type="), F.col("rest_type")), cost_band, rate_band,
+                    F.concat(F.lit("online="), F.col("online_order")))
+    return F.array_sort(F.array_distinct(F.array_compact(parts)))
+
+
+def restaurant_baskets(spark: SparkSession, base_dir: str) -> DataFrame:
+    """One basket of banded attributes per restaurant row."""
+    r = read_table(spark, base_dir, "restaurants")
+    return r.select("url", "listed_in_type", basket_items().alias("items"))
+
+
+def _basket_model(spark, base_dir):
+    from tabwright.learning import patterns
+    b = restaurant_baskets(spark, base_dir).select("items").persist()
+    return b, patterns.fit_fpgrowth(b, min_support=0.2, min_confidence=0.1)
+
+
+def restaurant_basket_rules(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Association rules among attribute bands: support at least 0.2, confidence at least 0.1."""
+    from tabwright.learning import patterns
+    _, model = _basket_model(spark, base_dir)
+    return patterns.rules(model)
+
+
+def restaurant_recommendations(spark: SparkSession, base_dir: str) -> DataFrame:
+    """For each distinct basket, the consequents of matching rules that it lacks."""
+    from tabwright.learning import patterns
+    b, model = _basket_model(spark, base_dir)
+    return patterns.recommend(model, b)
+
+
+RESTAURANT_BASKETS_SQL = f"""
+WITH r AS (SELECT url, listed_in_type, rest_type, online_order, {COST_SQL} AS cost,
+                  {RATING_SQL} AS rt FROM restaurants)
+SELECT url, listed_in_type, list_sort(list_distinct(list_filter([
+  'type=' || rest_type,
+  CASE WHEN cost < 400 THEN 'cost=under 400' WHEN cost <= 800 THEN 'cost=400-800'
+       WHEN cost > 800 THEN 'cost=800+' END,
+  CASE WHEN rt < 3.5 THEN 'rating=under 3.5' WHEN rt <= 4.0 THEN 'rating=3.5-4.0'
+       WHEN rt > 4.0 THEN 'rating=4.0+' END,
+  'online=' || online_order], lambda x: x IS NOT NULL))) AS items
+FROM r
+"""
