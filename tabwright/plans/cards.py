@@ -123,3 +123,141 @@ CARD_WINSORIZE_SQL = "SELECT cust_id, " + ", ".join(
 NUMERIC_DESCRIBE_SQL = " UNION ALL ".join(
     f"SELECT '{c}' AS column_name, count({c}) AS n, avg({c}) AS mean, stddev_samp({c}) AS stddev, "
     f"min({c})::DOUBLE AS min, max({c})::DOUBLE AS max FROM card_accounts" for c in CARD_NUMERIC)
+
+
+# ---------------------------------------------------------------- segmentation
+
+SEGMENTS = 15
+SWEEP_KS = list(range(2, 50))
+GMM_FEATURES = ["balance", "purchases", "credit_limit"]
+
+
+def card_features(spark: SparkSession, base_dir: str, columns=None) -> DataFrame:
+    """cust_id and a vector of the numeric columns in table order, NULL and NaN credit limit and
+    minimum payment replaced by their means; persisted for repeated fits."""
+    from pyspark.ml.feature import VectorAssembler
+    cards = _cards(spark, base_dir)
+    columns = columns or numeric_columns(cards)
+    data = cards.select("cust_id", *columns)
+    fill = [c for c in FILL_COLUMNS if c in columns]
+    stage, _ = fit_mean_fill(data, fill)
+    filled = stage.transform(data)
+    return VectorAssembler(inputCols=columns, outputCol="features",
+                           handleInvalid="keep").transform(filled).select("cust_id", "features")
+
+
+def _segmentation(spark, base_dir):
+    from tabwright.learning.clustering import assign, fit_kmeans
+    from tabwright.plans._shared import reuse
+    from tabwright.session import work_path
+
+    def build():
+        feats = card_features(spark, base_dir).persist()
+        model = fit_kmeans(feats, SEGMENTS, seed=1)
+        model.write().overwrite().save(work_path(spark, "card_kmeans"))
+        centers = [list(c) for c in model.clusterCenters()]
+        assigned = assign(feats, centers)
+        path = work_path(spark, "card_segments")
+        assigned.select("cust_id", F.col("cluster").cast("int"), "distance").write.parquet(path)
+        return feats, centers, path
+    return reuse(spark, f"card-segments:{base_dir}", build)
+
+
+def card_segmentation(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each holder's k-means segment (k = 15) and squared distance to the segment center.
+
+    The fitted model is saved and the assignment written as a Parquet table, read back here.
+    """
+    _, _, path = _segmentation(spark, base_dir)
+    return spark.read.parquet(path)
+
+
+def card_cluster_profile(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per segment and numeric column: segment size and min, mean and max of raw values."""
+    segments = card_segmentation(spark, base_dir).select("cust_id", "cluster")
+    cards = _cards(spark, base_dir)
+    columns = numeric_columns(cards)
+    joined = cards.join(segments, "cust_id")
+    aggs = [F.count(F.lit(1)).alias("size")]
+    for i, c in enumerate(columns):
+        x = F.col(c).cast("double")
+        aggs += [F.min(x).alias(f"min_{i}"), F.avg(x).alias(f"mean_{i}"), F.max(x).alias(f"max_{i}")]
+    per = joined.groupBy("cluster").agg(*aggs)
+    rows = [F.struct(F.lit(c).alias("column_name"), F.col(f"min_{i}").alias("min"),
+                     F.col(f"mean_{i}").alias("mean"), F.col(f"max_{i}").alias("max"))
+            for i, c in enumerate(columns)]
+    out = per.select("cluster", "size", F.explode(F.array(*rows)).alias("_r"))
+    return out.select("cluster", "_r.column_name", "size", "_r.min", "_r.mean", "_r.max")
+
+
+def card_silhouette(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Exact mean silhouette of the segmentation under squared Euclidean distance."""
+    from tabwright.learning.clustering import silhouette
+    feats, _, _ = _segmentation(spark, base_dir)
+    assigned = feats.join(card_segmentation(spark, base_dir).select("cust_id", "cluster"),
+                          "cust_id")
+    value, k = silhouette(assigned)
+    return spark.createDataFrame([(value, k)], "silhouette double, k int")
+
+
+def _sweep(spark, base_dir):
+    from tabwright.learning.clustering import cost_sweep
+    from tabwright.plans._shared import reuse
+
+    def build():
+        feats = card_features(spark, base_dir).persist()
+        return cost_sweep(feats, SWEEP_KS, seed=1)
+    return reuse(spark, f"card-sweep:{base_dir}", build)
+
+
+def cluster_cost_sweep(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Within-cluster squared error of k-means and bisecting k-means for k = 2..49, and the
+    k-means minus bisecting difference at every fifth k. Fits run concurrently."""
+    rows = _sweep(spark, base_dir)
+    by = {(r["algorithm"], r["k"]): r["cost"] for r in rows}
+    out = []
+    for r in rows:
+        diff = None
+        if r["k"] % 5 == 0:
+            diff = by[("kmeans", r["k"])] - by[("bisecting", r["k"])]
+        out.append((r["algorithm"], r["k"], r["cost"], r["clusters"], diff))
+    return spark.createDataFrame(out, "algorithm string, k int, cost double, clusters int, "
+                                      "diff double")
+
+
+def choose_k_elbow(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The elbow of the k-means cost curve: the k maximizing 1 - x - y on scaled axes."""
+    from tabwright.learning.clustering import elbow
+    points = sorted((r["k"], r["cost"]) for r in _sweep(spark, base_dir)
+                    if r["algorithm"] == "kmeans")
+    k, cost = elbow(points)
+    return spark.createDataFrame([(k, cost, len(points))], "k_elbow int, cost double, n_points int")
+
+
+def card_gaussian_mixture(spark: SparkSession, base_dir: str, k: int = 5) -> DataFrame:
+    """Five-component Gaussian mixture on balance, purchases and credit limit (mean-filled):
+    each holder's likeliest component, its membership, the component weight and size."""
+    from pyspark.ml.functions import vector_to_array
+    from pyspark.sql import Window
+    from tabwright.learning.clustering import fit_gaussian_mixture
+    feats = card_features(spark, base_dir, GMM_FEATURES).persist()
+    model = fit_gaussian_mixture(feats, k, seed=10, max_iter=10)
+    probs = vector_to_array("probability")
+    weights = F.array(*[F.lit(float(w)) for w in model.weights])
+    scored = model.transform(feats).select(
+        "cust_id", (F.array_position(probs, F.array_max(probs)) - 1).cast("int").alias("component"),
+        F.array_max(probs).alias("probability"))
+    scored = scored.withColumn("weight", F.element_at(weights, F.col("component") + 1))
+    # One row per component after grouping: the window runs over k rows.
+    sizes = scored.groupBy("component").agg(F.count(F.lit(1)).alias("size"))
+    return scored.join(F.broadcast(sizes), "component").select(
+        "cust_id", "component", "probability", "weight", "size")
+
+
+def gmm_likelihood_sweep(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Log likelihood of mixtures with k = 2..49 components on the three GMM features."""
+    from tabwright.learning.clustering import likelihood_sweep
+    feats = card_features(spark, base_dir, GMM_FEATURES).persist()
+    rows = likelihood_sweep(feats, SWEEP_KS, seed=10, max_iter=10)
+    return spark.createDataFrame([(r["k"], r["log_likelihood"], r["iterations"]) for r in rows],
+                                 "k int, log_likelihood double, iterations int")

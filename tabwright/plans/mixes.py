@@ -116,3 +116,186 @@ SELECT col_a, col_b, r,
        WHEN abs(r) < 0.6 THEN 'moderate' WHEN abs(r) < 0.8 THEN 'strong' ELSE 'very strong' END AS band
 FROM p
 """
+
+
+# ---------------------------------------------------------------- strength regression
+
+AGES = [1, 3, 7, 14, 28, 56, 90, 180, 365]
+
+
+def _assembled(df: DataFrame, inputs=INPUTS, keep=("mix_id",)):
+    from pyspark.ml.feature import VectorAssembler
+    return VectorAssembler(inputCols=list(inputs), outputCol="features").transform(df).select(
+        *keep, "features", F.col(LABEL).cast("double").alias("label"))
+
+
+def _ols(spark, base_dir):
+    """Ordinary least squares of strength on the eight inputs over complete rows (cached)."""
+    from pyspark.ml.regression import LinearRegression
+    from tabwright.plans._shared import reuse
+
+    def build():
+        data = _assembled(complete_mixes(_mixes(spark, base_dir))).persist()
+        model = LinearRegression(solver="normal", regParam=0.0, elasticNetParam=0.0,
+                                 fitIntercept=True, standardization=False).fit(data)
+        return data, model
+    return reuse(spark, f"mix-ols:{base_dir}", build)
+
+
+def linear_strength_fit(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Coefficients, standard errors, t values and p-values of the least-squares fit; the
+    intercept comes last. All NULL when the inputs are collinear (the fit is not unique)."""
+    _, model = _ols(spark, base_dir)
+    terms = INPUTS + ["intercept"]
+    try:
+        s = model.summary
+        coefs = list(model.coefficients) + [model.intercept]
+        rows = list(zip(terms, coefs, s.coefficientStandardErrors, s.tValues, s.pValues))
+    except Exception:
+        rows = [(t, None, None, None, None) for t in terms]
+    return spark.createDataFrame(
+        [(t, *[None if v is None else float(v) for v in vals]) for t, *vals in rows],
+        "term string, coefficient double, std_error double, t_value double, p_value double")
+
+
+def linear_strength_metrics(spark: SparkSession, base_dir: str) -> DataFrame:
+    """RMSE, MAE and R squared of the least-squares fit on its own rows."""
+    from tabwright.learning.evaluation import regression_metrics
+    data, model = _ols(spark, base_dir)
+    m = regression_metrics(model.transform(data))
+    return spark.createDataFrame([(m["n"], m["rmse"], m["mae"], m["r2"])],
+                                 "n bigint, rmse double, mae double, r2 double")
+
+
+def strength_residual_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Count, mean, sample stddev, min and max of residuals and percent residuals."""
+    data, model = _ols(spark, base_dir)
+    res = model.transform(data).select(
+        (F.col("prediction") - F.col("label")).alias("residual"),
+        F.when(F.col("label") != 0, 100 * (F.col("prediction") - F.col("label")) / F.col("label"))
+        .alias("pct"))
+    stats = [("count", F.count), ("mean", F.avg), ("stddev", F.stddev_samp), ("min", F.min),
+             ("max", F.max)]
+    one = res.agg(*[fn(c).cast("double").alias(f"{name}_{c}") for name, fn in stats
+                    for c in ("residual", "pct")])
+    rows = [F.struct(F.lit(name).alias("statistic"), F.col(f"{name}_residual").alias("residual"),
+                     F.col(f"{name}_pct").alias("pct")) for name, _ in stats]
+    return one.select(F.explode(F.array(*rows)).alias("_r")).select("_r.*")
+
+
+def strength_what_if_sweep(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Predicted strength of the typical mixture (lower medians) at curing ages 1 to 365."""
+    from pyspark.sql import Window
+    from tabwright.operators.quantiles import exact_percentiles
+    _, model = _ols(spark, base_dir)
+    rows = complete_mixes(_mixes(spark, base_dir))
+    others = [c for c in INPUTS if c != "age"]
+    med = exact_percentiles(rows, others, [0.5])
+    coefs = dict(zip(INPUTS, model.coefficients))
+    base = model.intercept + sum(coefs[c] * med[(c, 0.5)] for c in others)
+    grid = spark.createDataFrame([(a,) for a in AGES], "age int")
+    pred = grid.select("age", (F.lit(base) + F.lit(coefs["age"]) * F.col("age")).alias("prediction"))
+    w = Window.orderBy(F.desc("prediction"), F.asc("age"))
+    return pred.withColumn("rank", F.row_number().over(w).cast("int"))
+
+
+def strength_pipeline():
+    """ln(age + 1) and the seven materials, assembled, into ordinary least squares."""
+    from pyspark.ml import Pipeline
+    from pyspark.ml.feature import SQLTransformer, VectorAssembler
+    from pyspark.ml.regression import LinearRegression
+    prep = SQLTransformer(statement="SELECT *, ln(age + 1.0) AS age_ln FROM __THIS__")
+    cols = [c for c in INPUTS if c != "age"] + ["age_ln"]
+    assemble = VectorAssembler(inputCols=cols, outputCol="features", handleInvalid="keep")
+    ols = LinearRegression(labelCol=LABEL, solver="normal", regParam=0.0, standardization=False)
+    return Pipeline(stages=[prep, assemble, ols])
+
+
+def strength_batch_score(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Score every distinct mixture with the saved and reloaded preparation and model."""
+    from pyspark.ml import PipelineModel
+    from tabwright.session import work_path
+    mixes = _mixes(spark, base_dir)
+    train = complete_mixes(mixes).withColumn(LABEL, F.col(LABEL).cast("double"))
+    path = work_path(spark, "strength_model")
+    strength_pipeline().fit(train).write().overwrite().save(path)
+    rows = mixes.select("mix_id", *INPUTS).distinct()
+    scored = PipelineModel.load(path).transform(rows)
+    pred = F.col("prediction")
+    return scored.select("mix_id", "age", F.when(~F.isnan(pred), pred).alias("prediction"))
+
+
+def mix_regression_prep(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Skew-treated inputs and the strength label, one vector per complete row; the fitted
+    preparation (clip, log or exp, assemble) is saved."""
+    from pyspark.ml import PipelineModel
+    from pyspark.ml.feature import VectorAssembler
+    from pyspark.ml.functions import vector_to_array
+    from tabwright.learning.prep import fit_skew_correction
+    from tabwright.session import work_path
+    rows = complete_mixes(_mixes(spark, base_dir))
+    skew_stage, _ = fit_skew_correction(rows, INPUTS)
+    assemble = VectorAssembler(inputCols=INPUTS, outputCol="features")
+    prep = PipelineModel(stages=[skew_stage, assemble])
+    prep.write().overwrite().save(work_path(spark, "mix_regression_prep"))
+    out = prep.transform(rows)
+    return out.select("mix_id", vector_to_array("features").alias("features"),
+                      F.col(LABEL).cast("double").alias("label"))
+
+
+def _strength_split(spark, base_dir):
+    from tabwright.functions.hashing import key_fraction
+    from tabwright.learning.models import with_folds
+    rows = complete_mixes(_mixes(spark, base_dir)).dropDuplicates()
+    rows = with_folds(rows.withColumn("split", F.when(key_fraction("mix_id", "split") < 0.3, "test")
+                                      .otherwise("train")), "mix_id")
+    return rows
+
+
+def _strength_board(spark, base_dir):
+    from pyspark.ml import PipelineModel
+    from tabwright.learning import models as reg
+    from tabwright.learning.runs import Run, log_runs
+    from tabwright.plans._shared import reuse
+    from tabwright.session import work_path
+
+    def build():
+        rows = _strength_split(spark, base_dir)
+        pipe = strength_pipeline()
+        prep = PipelineModel(stages=pipe.getStages()[:2])
+        cols = ["mix_id", "fold", "features", F.col(LABEL).cast("double").alias("label")]
+        train = prep.transform(rows.where(F.col("split") == "train")).select(*cols).persist()
+        test = prep.transform(rows.where(F.col("split") == "test")).select(*cols).persist()
+        board, fitted = reg.regressor_leaderboard(train, test, reg.regressor_candidates())
+        log_runs(spark, work_path(spark, "run_log", fresh=False), "strength_regressor",
+                 [Run(r["regressor"], reg.SEED, "70/30 by mix_id", {"params": r["params"]},
+                      {"rmse": r["rmse_test"], "rmse_train": r["rmse_train"], "r2": r["r2_test"]})
+                  for r in board], primary_metric="rmse", greater_is_better=False)
+        best = min(board, key=lambda r: (r["rmse_test"], r["regressor"]))
+        PipelineModel(stages=[prep, fitted[best["regressor"]]]).write().overwrite().save(
+            work_path(spark, "strength_best_model"))
+        return board, train, test
+    return reuse(spark, f"strength-board:{base_dir}", build)
+
+
+def strength_regressor_leaderboard(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Linear, tree, forest and boosted regressors tuned by 2-fold cross-validation; held-out error."""
+    board, _, _ = _strength_board(spark, base_dir)
+    return spark.createDataFrame(
+        [(r["regressor"], r["rmse_train"], r["rmse_test"], r["r2_test"], r["params"]) for r in board],
+        "regressor string, rmse_train double, rmse_test double, r2_test double, params string")
+
+
+def strength_feature_importance(spark: SparkSession, base_dir: str, keep: int = 4) -> DataFrame:
+    """Random-forest importances of the eight raw inputs, ranked; the top ``keep`` selected."""
+    from pyspark.ml.regression import RandomForestRegressor
+    from pyspark.sql import Window
+    rows = _strength_split(spark, base_dir).where(F.col("split") == "train")
+    data = _assembled(rows)
+    model = RandomForestRegressor(numTrees=20, seed=42).fit(data)
+    imp = model.featureImportances.toArray()
+    df = spark.createDataFrame([(c, float(v)) for c, v in zip(INPUTS, imp)],
+                               "feature string, importance double")
+    w = Window.orderBy(F.desc("importance"), F.asc("feature"))
+    return df.withColumn("rank", F.row_number().over(w).cast("int")).withColumn(
+        "selected", F.col("rank") <= keep)
