@@ -81,3 +81,53 @@ def regression_metrics(pred: DataFrame, label: str = "label",
     sst = row["var"] * row["m"] if row["var"] is not None else None
     r2 = 1.0 - row["sse"] / sst if sst else None
     return {"n": n, "rmse": rmse, "mae": row["mae"], "r2": r2}
+
+
+# ---------------------------------------------------------------- report tables
+
+def binary_auc_report(scored: DataFrame, label: str = "label", score: str = "score",
+                      prediction: str = "prediction") -> DataFrame:
+    """One row: rows, positives, AUC of the score and AUC of the hard prediction."""
+    spark = scored.sparkSession
+    row = scored.agg(F.count(F.lit(1)).alias("n"), F.count_if(F.col(label) == 1).alias("pos")).first()
+    data = scored.select(F.col(label).cast("double").alias(label),
+                         F.col(score).cast("double").alias("_s"),
+                         F.col(prediction).cast("double").alias("_p"))
+    auc_s = area_under_roc(data, label, "_s")
+    auc_p = area_under_roc(data, label, "_p")
+    return spark.createDataFrame([(row["n"], row["pos"], auc_s, auc_p)],
+                                 "n bigint, positives bigint, auc_score double, auc_prediction double")
+
+
+def classification_metrics_table(scored: DataFrame, classes=(0.0, 1.0), label: str = "label",
+                                 prediction: str = "prediction") -> DataFrame:
+    """Accuracy and weighted precision, recall, F1 and false-positive rate as (metric, value)."""
+    m = summary_metrics(confusion_counts(scored, label, prediction), list(classes))
+    return scored.sparkSession.createDataFrame(list(m.items()), "metric string, value double")
+
+
+def per_label_metrics_table(scored: DataFrame, classes=(0.0, 1.0), label: str = "label",
+                            prediction: str = "prediction") -> DataFrame:
+    """Per class: confusion counts, precision, recall, F1 and false-positive rate."""
+    per = per_class_metrics(confusion_counts(scored, label, prediction), list(classes))
+    rows = [(int(m["class"]), m["tp"], m["fp"], m["tn"], m["fn"], m["precision"], m["recall"],
+             m["f1"], m["fpr"]) for m in per]
+    return scored.sparkSession.createDataFrame(
+        rows, "class int, tp bigint, fp bigint, tn bigint, fn bigint, precision double, "
+              "recall double, f1 double, fpr double")
+
+
+def flagged_review(scored: DataFrame, keep: list[str], label: str = "label",
+                   prediction: str = "prediction", positive=1) -> DataFrame:
+    """Rows predicted ``positive``, with whether the label agrees, for manual review."""
+    return scored.where(F.col(prediction) == positive).select(
+        *keep, (F.col(label) == positive).alias("correct"))
+
+
+def mismatch_counts(scored: DataFrame, key: str, label: str = "label",
+                    prediction: str = "prediction") -> DataFrame:
+    """Per (label, prediction) pair that disagree: rows and the smallest key, as candidates
+    for reassignment."""
+    return (scored.where(F.col(label) != F.col(prediction))
+            .groupBy(label, prediction)
+            .agg(F.count(F.lit(1)).alias("listings"), F.min(key).alias("sample_listing")))

@@ -10,6 +10,7 @@ rows, and score held-out rows. Training tables are persisted once and released a
 from __future__ import annotations
 
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
 from pyspark.ml import Estimator
@@ -127,19 +128,19 @@ def params_text(params: dict) -> str:
 
 def classifier_leaderboard(train: DataFrame, test: DataFrame, candidates: list[Candidate],
                            n_classes: int, positive: float = 1.0, label: str = "label",
-                           parallelism: int = 4):
+                           parallelism: int = 2, threads: int = 4):
     """Tune and score every candidate; returns (rows, {name: fitted model}).
 
-    A candidate that cannot take the data (binary-only on multiclass labels, non-negative
-    inputs with negative values) reports status n/a and no scores.
+    Candidates are tuned concurrently (Spark schedules their jobs side by side). A candidate
+    that cannot take the data (binary-only on multiclass labels, non-negative inputs with
+    negative values) reports status n/a and no scores.
     """
     min_value = _min_feature(train)
-    rows, models = [], {}
-    for cand in candidates:
+
+    def one(cand: Candidate):
         if (cand.binary_only and n_classes > 2) or (cand.non_negative and min_value < 0):
-            rows.append({"classifier": cand.name, "status": "n/a", "accuracy": None, "f1": None,
-                         "auc": None, "params": None})
-            continue
+            return {"classifier": cand.name, "status": "n/a", "accuracy": None, "f1": None,
+                    "auc": None, "params": None, "param_map": {}}, None
         if n_classes == 2:
             score = cand.score_col
             evaluator = BinaryClassificationEvaluator(rawPredictionCol=score, labelCol=label)
@@ -152,25 +153,34 @@ def classifier_leaderboard(train: DataFrame, test: DataFrame, candidates: list[C
         summary = summary_metrics(counts)
         f1 = next((m["f1"] for m in per_class_metrics(counts) if m["class"] == positive), 0.0)
         auc = area_under_roc(pred, label, score) if score else None
-        rows.append({"classifier": cand.name, "status": "ok", "accuracy": summary["accuracy"],
-                     "f1": f1, "auc": auc, "params": params_text(chosen)})
-        models[cand.name] = model
+        return {"classifier": cand.name, "status": "ok", "accuracy": summary["accuracy"],
+                "f1": f1, "auc": auc, "params": params_text(chosen),
+                "param_map": {k: str(v) for k, v in chosen.items()}}, model
+
+    with ThreadPoolExecutor(max_workers=threads) as pool:
+        results = list(pool.map(one, candidates))
+    rows = [r for r, _ in results]
+    models = {r["classifier"]: m for r, m in results if m is not None}
     return rows, models
 
 
 def regressor_leaderboard(train: DataFrame, test: DataFrame, candidates: list[Candidate],
-                          label: str = "label", parallelism: int = 4):
-    """Tune every regressor by RMSE and score train and test; returns (rows, models)."""
-    rows, models = [], {}
+                          label: str = "label", parallelism: int = 2, threads: int = 4):
+    """Tune every regressor by RMSE (concurrently) and score train and test; returns
+    (rows, models)."""
     evaluator = RegressionEvaluator(labelCol=label, metricName="rmse")
-    for cand in candidates:
+
+    def one(cand: Candidate):
         model, chosen = tune(cand, train, evaluator, parallelism=parallelism)
         tr = regression_metrics(model.transform(train), label)
         te = regression_metrics(model.transform(test), label)
-        rows.append({"regressor": cand.name, "rmse_train": tr["rmse"], "rmse_test": te["rmse"],
-                     "r2_test": te["r2"], "params": params_text(chosen)})
-        models[cand.name] = model
-    return rows, models
+        return {"regressor": cand.name, "rmse_train": tr["rmse"], "rmse_test": te["rmse"],
+                "r2_test": te["r2"], "params": params_text(chosen),
+                "param_map": {k: str(v) for k, v in chosen.items()}}, model
+
+    with ThreadPoolExecutor(max_workers=threads) as pool:
+        results = list(pool.map(one, candidates))
+    return [r for r, _ in results], {r["regressor"]: m for r, m in results}
 
 
 def _min_feature(df: DataFrame, features: str = "features") -> float:

@@ -228,8 +228,7 @@ def _fraud_leaderboard(spark: SparkSession, base_dir: str):
         cands = reg.classifier_candidates(len(FEATURE_NAMES), 2, max_categories=max_cat)
         rows, fitted = reg.classifier_leaderboard(train, test, cands, n_classes=2)
         log_runs(spark, work_path(spark, RUN_LOG, fresh=False), "fraud_classifier",
-                 [Run(r["classifier"], reg.SEED, "70/30 by job_id",
-                      {"params": r["params"]} if r["params"] else {},
+                 [Run(r["classifier"], reg.SEED, "70/30 by job_id", r["param_map"],
                       {k: r[k] for k in ("accuracy", "f1", "auc")},
                       "finished" if r["status"] == "ok" else "failed") for r in rows],
                  primary_metric="auc", greater_is_better=True)

@@ -268,7 +268,7 @@ def _strength_board(spark, base_dir):
         test = prep.transform(rows.where(F.col("split") == "test")).select(*cols).persist()
         board, fitted = reg.regressor_leaderboard(train, test, reg.regressor_candidates())
         log_runs(spark, work_path(spark, "run_log", fresh=False), "strength_regressor",
-                 [Run(r["regressor"], reg.SEED, "70/30 by mix_id", {"params": r["params"]},
+                 [Run(r["regressor"], reg.SEED, "70/30 by mix_id", r["param_map"],
                       {"rmse": r["rmse_test"], "rmse_train": r["rmse_train"], "r2": r["r2_test"]})
                   for r in board], primary_metric="rmse", greater_is_better=False)
         best = min(board, key=lambda r: (r["rmse_test"], r["regressor"]))

@@ -35,22 +35,26 @@ def build_session(master: str = "local[*]", app_name: str = "tabwright",
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared checkpoint folder of this session, set up for local sessions when unset."""
+    """The shared folder named by ``spark.checkpoint.dir``; a local session without that
+    setting gets a private folder, made once and registered as its checkpoint folder."""
     sc = spark.sparkContext
-    root = sc.getCheckpointDir() if hasattr(sc, "getCheckpointDir") else None
-    if not root:
-        root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        if not sc.master.startswith("local"):
-            raise RuntimeError("spark.checkpoint.dir must name a shared folder on a cluster")
-        root = tempfile.mkdtemp(prefix="tabwright-")
+    root = spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get("spark.checkpoint.dir")
+    if root:
+        return root.rstrip("/")
+    existing = sc.getCheckpointDir()
+    if existing:
+        return existing.rstrip("/")
+    if not sc.master.startswith("local"):
+        raise RuntimeError("spark.checkpoint.dir must name a shared folder on a cluster")
+    root = tempfile.mkdtemp(prefix="tabwright-")
+    spark.conf.set("spark.checkpoint.dir", root)
     sc.setCheckpointDir(root)
-    return sc.getCheckpointDir() or root
+    return root
 
 
 def work_path(spark: SparkSession, name: str, fresh: bool = True) -> str:
     """A folder below the checkpoint root; ``fresh`` adds a unique suffix per call."""
-    base = checkpoint_root(spark).rstrip("/")
+    base = checkpoint_root(spark)
     leaf = f"{name}-{uuid.uuid4().hex[:12]}" if fresh else name
     return f"{base}/tabwright/{leaf}"
 
