@@ -304,7 +304,7 @@ def fraud_text_pipeline(num_features: int = 1 << 16) -> Pipeline:
     tf = HashingTF(inputCol="_tokens", outputCol="_tf", numFeatures=num_features)
     idf = IDF(inputCol="_tf", outputCol="_tfidf", minDocFreq=2)
     assemble = VectorAssembler(inputCols=["_tfidf"] + FLAGS, outputCol="features")
-    lr = LogisticRegression(maxIter=100, regParam=0.02, elasticNetParam=0.0)
+    lr = LogisticRegression(maxIter=100, regParam=0.02, elasticNetParam=0.0, weightCol="weight")
     return Pipeline(stages=[tok, stop, tf, idf, assemble, lr])
 
 
@@ -323,10 +323,15 @@ def job_fraud_text_classifier(spark: SparkSession, base_dir: str) -> DataFrame:
     """
     train, test = _text_split(spark, base_dir)
     train = train.where((F.col("label") == 1) | keep_majority())
+    counts = {r["label"]: r["count"] for r in train.groupBy("label").count().collect()}
+    pos, neg = counts.get(1.0, 0), counts.get(0.0, 0)
+    # Balance the classes so that a 0.5 threshold sits between them.
+    train = train.withColumn("weight", F.when(F.col("label") == 1, F.lit(neg / max(pos, 1)))
+                             .otherwise(F.lit(1.0)))
     model = fraud_text_pipeline().fit(train)
     path = work_path(spark, "fraud_text_model")
     model.write().overwrite().save(path)
-    scored = PipelineModel.load(path).transform(test)
+    scored = PipelineModel.load(path).transform(test.withColumn("weight", F.lit(1.0)))
     p = vector_to_array("probability")[1]
     return scored.select("job_id", F.col("label").cast("int").alias("label"),
                          p.alias("probability"), (p >= 0.5).cast("int").alias("prediction"))
@@ -356,25 +361,37 @@ def _text_classifiers():
 
 
 def text_model_comparison(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Held-out accuracy, F1 of label 1 and AUC for every vectorizer x classifier pair."""
+    """Held-out accuracy, F1 of label 1 and AUC for every vectorizer x classifier pair.
+
+    Each vectorizer is fitted on training ads; the 18 classifier fits then run concurrently
+    over the persisted vectors.
+    """
+    from concurrent.futures import ThreadPoolExecutor
     train, test = _text_split(spark, base_dir)
-    rows = []
+    jobs, cached = [], []
     for vname, vpipe in _vectorizers().items():
         vmodel = vpipe.fit(train)
         tr = vmodel.transform(train).select("label", "features").persist()
         te = vmodel.transform(test).select("label", "features").persist()
+        cached += [tr, te]
         min_value = reg._min_feature(tr)
         for cname, (est, score, non_neg) in _text_classifiers().items():
-            if non_neg and min_value < 0:
-                rows.append((vname, cname, "n/a", None, None, None))
-                continue
-            pred = est.copy().fit(tr).transform(te)
-            counts = confusion_counts(pred)
-            f1 = next((m["f1"] for m in per_class_metrics(counts) if m["class"] == 1.0), 0.0)
-            rows.append((vname, cname, "ok", summary_metrics(counts)["accuracy"], f1,
-                         area_under_roc(pred, "label", score)))
-        tr.unpersist()
-        te.unpersist()
+            jobs.append((vname, cname, est, score, non_neg and min_value < 0, tr, te))
+
+    def one(job):
+        vname, cname, est, score, unusable, tr, te = job
+        if unusable:
+            return (vname, cname, "n/a", None, None, None)
+        pred = est.copy().fit(tr).transform(te)
+        counts = confusion_counts(pred)
+        f1 = next((m["f1"] for m in per_class_metrics(counts) if m["class"] == 1.0), 0.0)
+        return (vname, cname, "ok", summary_metrics(counts)["accuracy"], f1,
+                area_under_roc(pred, "label", score))
+
+    with ThreadPoolExecutor(max_workers=6) as pool:
+        rows = list(pool.map(one, jobs))
+    for df in cached:
+        df.unpersist()
     df = spark.createDataFrame(rows, "vectorizer string, classifier string, status string, "
                                      "accuracy double, f1 double, auc double")
     from pyspark.sql import Window
