@@ -136,11 +136,20 @@ def classifier_leaderboard(train: DataFrame, test: DataFrame, candidates: list[C
     negative values) reports status n/a and no scores.
     """
     min_value = _min_feature(train)
+    unusable = {"status": "n/a", "accuracy": None, "f1": None, "auc": None, "params": None,
+                "param_map": {}}
 
     def one(cand: Candidate):
         if (cand.binary_only and n_classes > 2) or (cand.non_negative and min_value < 0):
-            return {"classifier": cand.name, "status": "n/a", "accuracy": None, "f1": None,
-                    "auc": None, "params": None, "param_map": {}}, None
+            return {"classifier": cand.name, **unusable}, None
+        try:
+            return fit_and_score(cand)
+        except Exception as err:
+            if not _is_data_refusal(err):
+                raise
+            return {"classifier": cand.name, **unusable}, None
+
+    def fit_and_score(cand: Candidate):
         if n_classes == 2:
             score = cand.score_col
             evaluator = BinaryClassificationEvaluator(rawPredictionCol=score, labelCol=label)
@@ -183,6 +192,13 @@ def regressor_leaderboard(train: DataFrame, test: DataFrame, candidates: list[Ca
     return [r for r, _ in results], {r["regressor"]: m for r, m in results}
 
 
+def _is_data_refusal(err: Exception) -> bool:
+    """True for MLlib's refusals of a training table (one class in a fold, too few rows)."""
+    text = str(err)
+    return "IllegalArgumentException" in type(err).__name__ or "requirement failed" in text \
+        or "IllegalArgumentException" in text
+
+
 def _min_feature(df: DataFrame, features: str = "features") -> float:
     from pyspark.ml.functions import vector_to_array
     row = df.select(F.array_min(vector_to_array(features)).alias("m")).agg(F.min("m")).first()

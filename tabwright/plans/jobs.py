@@ -382,7 +382,12 @@ def text_model_comparison(spark: SparkSession, base_dir: str) -> DataFrame:
         vname, cname, est, score, unusable, tr, te = job
         if unusable:
             return (vname, cname, "n/a", None, None, None)
-        pred = est.copy().fit(tr).transform(te)
+        try:
+            pred = est.copy().fit(tr).transform(te)
+        except Exception as err:
+            if not reg._is_data_refusal(err):
+                raise
+            return (vname, cname, "n/a", None, None, None)
         counts = confusion_counts(pred)
         f1 = next((m["f1"] for m in per_class_metrics(counts) if m["class"] == 1.0), 0.0)
         return (vname, cname, "ok", summary_metrics(counts)["accuracy"], f1,

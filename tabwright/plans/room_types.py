@@ -35,7 +35,9 @@ MAX_BINS = 128
 
 
 def labeled_listings(spark: SparkSession, base_dir: str) -> DataFrame:
-    cur = current_listings(read_table(spark, base_dir, "listings"))
+    cur = current_listings(read_table(spark, base_dir, "listings"),
+                           ["room_type", GROUP, "price", "minimum_nights", "number_of_reviews",
+                            "reviews_per_month", "availability_365", "latitude", "longitude"])
     rows = cur.where(F.col("room_type").isin(*ROOM_TYPES)).select(
         "listing_id", F.col("room_type").alias("label_text"), GROUP,
         text_to_int("price").cast("double").alias("price"),
