@@ -93,8 +93,10 @@ def test_silhouette_matches_pairwise(spark):
     rnd = np.random.default_rng(0)
     pts = np.vstack([rnd.normal(0, 1, (30, 3)), rnd.normal(6, 1, (25, 3)), [[20, 20, 20]]])
     cl = [0] * 30 + [1] * 25 + [2]
-    df = spark.createDataFrame([(Vectors.dense(p.tolist()), c) for p, c in zip(pts, cl)],
-                               "features vector, cluster int")
+    from pyspark.ml.linalg import VectorUDT
+    from pyspark.sql.types import IntegerType, StructField, StructType
+    schema = StructType([StructField("features", VectorUDT()), StructField("cluster", IntegerType())])
+    df = spark.createDataFrame([(Vectors.dense(p.tolist()), c) for p, c in zip(pts, cl)], schema)
     value, k = silhouette(df)
     d = ((pts[:, None, :] - pts[None, :, :]) ** 2).sum(-1)
     cl = np.array(cl)

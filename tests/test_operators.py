@@ -22,11 +22,11 @@ def test_latest_per_key_ties_nulls_and_copies(spark):
 def test_exact_percentiles_match_brute_force(spark):
     rnd = random.Random(5)
     values = [rnd.choice([rnd.random() * 100, 7.0, None]) for _ in range(3000)]
-    df = spark.createDataFrame([(v, (v or 0) * -1) for v in values], "a double, b double")
+    df = spark.createDataFrame([(v, -(v or 0.0)) for v in values], "a double, b double")
     probs = [0.01, 0.25, 0.5, 0.99, 1.0]
     got = exact_percentiles(df, ["a", "b"], probs, accuracy=100)
     for col, data in (("a", [v for v in values if v is not None]),
-                      ("b", [-(v or 0) for v in values])):
+                      ("b", [-(v or 0.0) for v in values])):
         s = sorted(data)
         for p in probs:
             assert got[(col, p)] == s[max(1, math.ceil(p * len(s))) - 1]
