@@ -240,7 +240,7 @@ def card_gaussian_mixture(spark: SparkSession, base_dir: str, k: int = 5) -> Dat
     from pyspark.ml.functions import vector_to_array
     from pyspark.sql import Window
     from tabwright.learning.clustering import fit_gaussian_mixture
-    feats = card_features(spark, base_dir, GMM_FEATURES).persist()
+    feats = card_features(spark, base_dir, GMM_FEATURES)
     model = fit_gaussian_mixture(feats, k, seed=10, max_iter=10)
     probs = vector_to_array("probability")
     weights = F.array(*[F.lit(float(w)) for w in model.weights])
@@ -259,5 +259,6 @@ def gmm_likelihood_sweep(spark: SparkSession, base_dir: str) -> DataFrame:
     from tabwright.learning.clustering import likelihood_sweep
     feats = card_features(spark, base_dir, GMM_FEATURES).persist()
     rows = likelihood_sweep(feats, SWEEP_KS, seed=10, max_iter=10)
+    feats.unpersist()
     return spark.createDataFrame([(r["k"], r["log_likelihood"], r["iterations"]) for r in rows],
                                  "k int, log_likelihood double, iterations int")

@@ -155,8 +155,10 @@ def job_ad_word_vectors(spark: SparkSession, base_dir: str, size: int = 30,
     """
     ads = read_table(spark, base_dir, "job_ads").select(
         "job_id", F.coalesce(description_tokens(), F.array().cast("array<string>")).alias("tokens"))
+    # Word2Vec trains in one partition unless told otherwise.
     w2v = Word2Vec(vectorSize=size, minCount=min_count, seed=1, inputCol="tokens",
-                   outputCol="mean_vector")
+                   outputCol="mean_vector",
+                   numPartitions=max(1, spark.sparkContext.defaultParallelism))
     scaler = MinMaxScaler(inputCol="mean_vector", outputCol="scaled")
     model = Pipeline(stages=[w2v, scaler]).fit(ads)
     return model.transform(ads).select("job_id", vector_to_array("scaled").alias("vector"))
@@ -295,7 +297,7 @@ def _text_column():
                               ("description", "requirements", "company_profile")])
 
 
-def fraud_text_pipeline(num_features: int = 1 << 16) -> Pipeline:
+def fraud_text_pipeline(num_features: int = 1 << 14) -> Pipeline:
     """Text of description, requirements and profile, tokenized, hashed, IDF-weighted, plus flags,
     into a logistic regression."""
     tok = RegexTokenizer(inputCol="text", outputCol="_raw", pattern=NON_WORD, gaps=True,
@@ -304,7 +306,7 @@ def fraud_text_pipeline(num_features: int = 1 << 16) -> Pipeline:
     tf = HashingTF(inputCol="_tokens", outputCol="_tf", numFeatures=num_features)
     idf = IDF(inputCol="_tf", outputCol="_tfidf", minDocFreq=2)
     assemble = VectorAssembler(inputCols=["_tfidf"] + FLAGS, outputCol="features")
-    lr = LogisticRegression(maxIter=100, regParam=0.02, elasticNetParam=0.0, weightCol="weight")
+    lr = LogisticRegression(maxIter=50, regParam=0.02, elasticNetParam=0.0, weightCol="weight")
     return Pipeline(stages=[tok, stop, tf, idf, assemble, lr])
 
 
@@ -337,7 +339,7 @@ def job_fraud_text_classifier(spark: SparkSession, base_dir: str) -> DataFrame:
                          p.alias("probability"), (p >= 0.5).cast("int").alias("prediction"))
 
 
-def _vectorizers(buckets: int = 20, w2v_size: int = 30):
+def _vectorizers(partitions: int, buckets: int = 20, w2v_size: int = 30):
     tok = RegexTokenizer(inputCol="text", outputCol="_raw", pattern=NON_WORD, gaps=True,
                          toLowercase=True, minTokenLength=1)
     stop = StopWordsRemover(inputCol="_raw", outputCol="_tokens")
@@ -345,7 +347,7 @@ def _vectorizers(buckets: int = 20, w2v_size: int = 30):
     tf = HashingTF(inputCol="_tokens", outputCol="_tf", numFeatures=buckets)
     idf = IDF(inputCol="_tf", outputCol="features")
     w2v = Word2Vec(vectorSize=w2v_size, minCount=5, seed=1, inputCol="_tokens",
-                   outputCol="features")
+                   outputCol="features", numPartitions=partitions)
     return {"hashed_tf": Pipeline(stages=[tok, stop, hashed]),
             "tf_idf": Pipeline(stages=[tok, stop, tf, idf]),
             "word2vec": Pipeline(stages=[tok, stop, w2v])}
@@ -369,7 +371,7 @@ def text_model_comparison(spark: SparkSession, base_dir: str) -> DataFrame:
     from concurrent.futures import ThreadPoolExecutor
     train, test = _text_split(spark, base_dir)
     jobs, cached = [], []
-    for vname, vpipe in _vectorizers().items():
+    for vname, vpipe in _vectorizers(max(1, spark.sparkContext.defaultParallelism)).items():
         vmodel = vpipe.fit(train)
         tr = vmodel.transform(train).select("label", "features").persist()
         te = vmodel.transform(test).select("label", "features").persist()

@@ -102,11 +102,12 @@ def room_type_feature_sweep(spark: SparkSession, base_dir: str) -> DataFrame:
     def one(n):
         cols = [f"{GROUP}_idx" if f == GROUP else f for f in order[:n]]
         pipe = Pipeline(stages=[VectorAssembler(inputCols=cols, outputCol="features"),
-                                OneVsRest(classifier=LogisticRegression(maxIter=50))])
+                                OneVsRest(classifier=LogisticRegression(maxIter=50),
+                                          parallelism=3)])
         pred = pipe.fit(train).transform(test)
         return (n, order[:n], summary_metrics(confusion_counts(pred))["accuracy"])
 
-    with ThreadPoolExecutor(max_workers=4) as pool:
+    with ThreadPoolExecutor(max_workers=8) as pool:
         rows = list(pool.map(one, range(1, len(order) + 1)))
     return spark.createDataFrame(rows, "n int, features array<string>, accuracy double")
 
