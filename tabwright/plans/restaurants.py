@@ -195,3 +195,34 @@ SELECT url, listed_in_type, list_sort(list_distinct(list_filter([
   'online=' || online_order], lambda x: x IS NOT NULL))) AS items
 FROM r
 """
+
+
+# ---------------------------------------------------------------- cuisines
+
+def restaurant_cuisine_ratings(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per listing city and cuisine (from the comma list, trimmed): entries, distinct
+    restaurants, rated entries, mean rating and entries flagged as new."""
+    r = read_table(spark, base_dir, "restaurants").where(F.col("cuisines").isNotNull())
+    pieces = F.filter(F.transform(F.split("cuisines", ","), lambda x: F.trim(x)),
+                      lambda x: x != F.lit(""))
+    rows = r.select("listed_in_city", "url", rating().alias("rating"),
+                    F.coalesce(F.trim("rate") == "NEW", F.lit(False)).alias("is_new"),
+                    F.explode(F.array_distinct(pieces)).alias("cuisine"))
+    return rows.groupBy("listed_in_city", "cuisine").agg(
+        F.count(F.lit(1)).alias("entries"), F.count_distinct("url").alias("restaurants"),
+        F.count("rating").alias("rated"), F.avg("rating").alias("mean_rating"),
+        F.count_if("is_new").alias("new_entries"))
+
+
+RESTAURANT_CUISINE_RATINGS_SQL = f"""
+WITH r AS (SELECT listed_in_city, url, {RATING_SQL} AS rating,
+                  coalesce(trim(rate) = 'NEW', false) AS is_new,
+                  list_distinct([y FOR y IN [trim(x) FOR x IN string_split(cuisines, ',')] IF y <> ''])
+                    AS cs
+           FROM restaurants WHERE cuisines IS NOT NULL),
+e AS (SELECT listed_in_city, url, rating, is_new, unnest(cs) AS cuisine FROM r)
+SELECT listed_in_city, cuisine, count(*) AS entries, count(DISTINCT url) AS restaurants,
+       count(rating) AS rated, avg(rating) AS mean_rating,
+       count(*) FILTER (WHERE is_new) AS new_entries
+FROM e GROUP BY listed_in_city, cuisine
+"""
