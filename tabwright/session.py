@@ -13,10 +13,15 @@ import uuid
 
 from pyspark.sql import SparkSession
 
+# Adaptive execution re-plans at run time: it broadcasts a join side only after measuring it,
+# splits skewed shuffle partitions, and merges small ones toward the advisory size. On a large
+# cluster, set spark.sql.shuffle.partitions high (thousands) and let coalescing shrink it.
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
+    "spark.sql.files.maxPartitionBytes": "256m",
     "spark.sql.ansi.enabled": "true",
     "spark.ui.enabled": "false",
 }

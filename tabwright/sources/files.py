@@ -126,9 +126,11 @@ def recipe_list_sizes(recipes: DataFrame) -> DataFrame:
                           n("method").alias("n_steps"), has.alias("has_description"))
 
 
-def load_csv_folder(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
+def load_csv_folder(spark: SparkSession, folder: str, shared: bool = False) -> dict[str, DataFrame]:
     """Every ``*.csv`` file in ``folder`` as a table named after the file, all columns as text
-    (codes keep leading zeros), each registered as a temporary view of that name.
+    (codes keep leading zeros), each registered as a temporary view of that name; with
+    ``shared`` the views go to ``global_temp`` and are visible to every session of the
+    application.
 
     Files are discovered with the ``binaryFile`` source selecting only paths, so file contents
     are not read during discovery.
@@ -140,7 +142,10 @@ def load_csv_folder(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
         path = row["path"]
         name = path.rstrip("/").rsplit("/", 1)[-1][: -len(".csv")]
         df = spark.read.option("header", True).option("inferSchema", False).csv(path)
-        df.createOrReplaceTempView(name)
+        if shared:
+            df.createOrReplaceGlobalTempView(name)
+        else:
+            df.createOrReplaceTempView(name)
         tables[name] = df
     return tables
 
