@@ -40,7 +40,9 @@ def start(spark: SparkSession, source_dir: str, schema: StructType, sink_dir: st
     def per_batch(batch: DataFrame, batch_id: int) -> None:
         rows = batch.persist()
         newest = _newest_before(spark, progress_dir, batch_id)
-        is_late = (F.col("posted_at") < F.lit(newest - lateness)) if newest else F.lit(False)
+        cutoff = (F.lit((newest - lateness).isoformat(sep=" ")).cast("timestamp_ntz")
+                  if newest else None)
+        is_late = (F.col("posted_at") < cutoff) if newest else F.lit(False)
         rows.where(is_late).write.mode("overwrite").parquet(f"{late_dir}/batch={batch_id}")
         kept = rows.where(~is_late).select(
             party_clean().alias("party_clean"),

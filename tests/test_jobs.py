@@ -219,3 +219,23 @@ def test_sample_size_and_repeatability(spark, base):
     k = a.count()
     assert abs(k - 0.1 * n) <= 4 * math.sqrt(0.09 * n) + 1
     assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+
+
+def test_archive_day_range_read_is_pruned_and_exact(spark, base, tmp_path):
+    t = read_table(spark, base, "trending").withColumn(
+        "trending_day", trending.yy_dd_mm_to_date("trending_date"))
+    path = str(tmp_path / "archive")
+    trending.write_day_archive(t, path)
+    part = trending.read_day_archive(spark, path, "2024-03-01", "2024-03-31")
+    import contextlib
+    import io
+    buf = io.StringIO()
+    with contextlib.redirect_stdout(buf):
+        part.explain()
+    plan = buf.getvalue()
+    assert "PartitionFilters: [isnotnull(trending_day" in plan
+    want = t.where("trending_day BETWEEN DATE'2024-03-01' AND DATE'2024-03-31'")
+    cols = t.columns
+    assert part.select(*cols).exceptAll(want).count() == 0
+    assert want.exceptAll(part.select(*cols)).count() == 0
+    assert part.count() > 0
