@@ -2,11 +2,17 @@
 
 from __future__ import annotations
 
+from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tabwright.learning.clustering import (assign, cost_sweep, elbow, fit_gaussian_mixture,
+                                           fit_kmeans, likelihood_sweep, silhouette)
 from tabwright.learning.prep import fit_mean_fill, fit_minmax, fit_skew_correction, fit_winsorize, q
 from tabwright.operators.profile import describe_numeric, missing_profile, numeric_columns
+from tabwright.plans._shared import reuse
+from tabwright.session import work_path
 from tabwright.sources import read_table
 
 FILL_COLUMNS = ["credit_limit", "minimum_payments"]
@@ -135,7 +141,6 @@ GMM_FEATURES = ["balance", "purchases", "credit_limit"]
 def card_features(spark: SparkSession, base_dir: str, columns=None) -> DataFrame:
     """cust_id and a vector of the numeric columns in table order, NULL and NaN credit limit and
     minimum payment replaced by their means; persisted for repeated fits."""
-    from pyspark.ml.feature import VectorAssembler
     cards = _cards(spark, base_dir)
     columns = columns or numeric_columns(cards)
     data = cards.select("cust_id", *columns)
@@ -147,9 +152,6 @@ def card_features(spark: SparkSession, base_dir: str, columns=None) -> DataFrame
 
 
 def _segmentation(spark, base_dir):
-    from tabwright.learning.clustering import assign, fit_kmeans
-    from tabwright.plans._shared import reuse
-    from tabwright.session import work_path
 
     def build():
         feats = card_features(spark, base_dir).persist()
@@ -192,7 +194,6 @@ def card_cluster_profile(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def card_silhouette(spark: SparkSession, base_dir: str) -> DataFrame:
     """Exact mean silhouette of the segmentation under squared Euclidean distance."""
-    from tabwright.learning.clustering import silhouette
     feats, _, _ = _segmentation(spark, base_dir)
     assigned = feats.join(card_segmentation(spark, base_dir).select("cust_id", "cluster"),
                           "cust_id")
@@ -201,8 +202,6 @@ def card_silhouette(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def _sweep(spark, base_dir):
-    from tabwright.learning.clustering import cost_sweep
-    from tabwright.plans._shared import reuse
 
     def build():
         feats = card_features(spark, base_dir).persist()
@@ -227,7 +226,6 @@ def cluster_cost_sweep(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def choose_k_elbow(spark: SparkSession, base_dir: str) -> DataFrame:
     """The elbow of the k-means cost curve: the k maximizing 1 - x - y on scaled axes."""
-    from tabwright.learning.clustering import elbow
     points = sorted((r["k"], r["cost"]) for r in _sweep(spark, base_dir)
                     if r["algorithm"] == "kmeans")
     k, cost = elbow(points)
@@ -237,9 +235,6 @@ def choose_k_elbow(spark: SparkSession, base_dir: str) -> DataFrame:
 def card_gaussian_mixture(spark: SparkSession, base_dir: str, k: int = 5) -> DataFrame:
     """Five-component Gaussian mixture on balance, purchases and credit limit (mean-filled):
     each holder's likeliest component, its membership, the component weight and size."""
-    from pyspark.ml.functions import vector_to_array
-    from pyspark.sql import Window
-    from tabwright.learning.clustering import fit_gaussian_mixture
     feats = card_features(spark, base_dir, GMM_FEATURES)
     model = fit_gaussian_mixture(feats, k, seed=10, max_iter=10)
     probs = vector_to_array("probability")
@@ -256,7 +251,6 @@ def card_gaussian_mixture(spark: SparkSession, base_dir: str, k: int = 5) -> Dat
 
 def gmm_likelihood_sweep(spark: SparkSession, base_dir: str) -> DataFrame:
     """Log likelihood of mixtures with k = 2..49 components on the three GMM features."""
-    from tabwright.learning.clustering import likelihood_sweep
     feats = card_features(spark, base_dir, GMM_FEATURES).persist()
     rows = likelihood_sweep(feats, SWEEP_KS, seed=10, max_iter=10)
     feats.unpersist()
