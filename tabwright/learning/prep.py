@@ -9,6 +9,7 @@ code generation, and saves and loads with any :class:`~pyspark.ml.PipelineModel`
 from __future__ import annotations
 
 import math
+import sys
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -18,7 +19,7 @@ from pyspark.sql import functions as F
 
 from tabwright.operators.quantiles import exact_percentiles
 
-MAX_EXP_ARG = 709.0  # exp() of anything larger is not a finite double
+MAX_EXP_ARG = math.log(sys.float_info.max)  # exp() of anything larger is not a finite double
 
 
 def q(name: str) -> str:
