@@ -17,6 +17,7 @@ from pyspark.sql.types import StructType
 
 from tabwright.functions.parsing import text_to_long, yy_dd_mm_to_date
 from tabwright.operators.dedupe import latest_per_key
+from tabwright.streaming import compaction
 
 KEY = ["video_id", "trending_day"]
 COUNTS = ["views", "likes", "dislikes", "comment_count"]
@@ -48,10 +49,19 @@ def start(spark: SparkSession, source_dir: str, schema: StructType, sink_dir: st
             .option("checkpointLocation", checkpoint_dir).trigger(availableNow=True).start())
 
 
-def current_table(spark: SparkSession, sink_dir: str) -> DataFrame:
+def merge_versions(parts: DataFrame) -> DataFrame:
+    """The greatest values per (video, day, capture time); idempotent, so merges compose."""
+    return latest_per_key(parts.select(*KEY, "captured_at", *VALUES), KEY + ["captured_at"], VALUES)
+
+
+def compact(spark: SparkSession, sink_dir: str, base_root: str, upto: int) -> str:
+    """Merge the sink's batches up to ``upto`` into a base that readers start from."""
+    return compaction.compact(spark, sink_dir, base_root, upto, merge_versions)
+
+
+def current_table(spark: SparkSession, sink_dir: str, base_root: str | None = None) -> DataFrame:
     """One row per (video, day): the latest capture's values and the number of capture times."""
-    parts = spark.read.parquet(sink_dir).drop("batch")
-    versions = latest_per_key(parts, KEY + ["captured_at"], VALUES)
+    versions = compaction.read_merged(spark, sink_dir, base_root, merge_versions)
     counts = versions.groupBy(*KEY).agg(F.count(F.lit(1)).alias("versions"))
     latest = latest_per_key(versions, KEY, ["captured_at"] + VALUES)
     return latest.join(counts, KEY).select(*KEY, "channel_title", *COUNTS, "captured_at",

@@ -19,6 +19,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from tabwright.plans.tweets import party_clean
+from tabwright.streaming import compaction
 
 WINDOW = "1 hour"
 
@@ -59,9 +60,19 @@ def start(spark: SparkSession, source_dir: str, schema: StructType, sink_dir: st
             .option("checkpointLocation", checkpoint_dir).trigger(availableNow=True).start())
 
 
-def window_counts(spark: SparkSession, sink_dir: str) -> DataFrame:
+def merge_rows(parts: DataFrame) -> DataFrame:
+    """Distinct (party, window, tweet, account) rows; idempotent, so merges compose."""
+    return parts.select("party_clean", "window_start", "tweet_id", "handle").distinct()
+
+
+def compact(spark: SparkSession, sink_dir: str, base_root: str, upto: int) -> str:
+    """Merge the sink's batches up to ``upto`` into a base that readers start from."""
+    return compaction.compact(spark, sink_dir, base_root, upto, merge_rows)
+
+
+def window_counts(spark: SparkSession, sink_dir: str, base_root: str | None = None) -> DataFrame:
     """Per (party, hour window): distinct tweets and distinct accounts."""
-    rows = spark.read.parquet(sink_dir)
+    rows = compaction.read_merged(spark, sink_dir, base_root, merge_rows)
     return rows.groupBy("party_clean", "window_start").agg(
         F.count_distinct("tweet_id").alias("tweets"), F.count_distinct("handle").alias("handles"))
 

@@ -111,3 +111,29 @@ def test_snapshot_table_is_idempotent_and_order_free(spark, tmp_path):
     assert by_id[1][1:] == (12, t + dt.timedelta(days=1), t, 2)
     assert by_id[2][1:] == (7, t + dt.timedelta(days=2), t, 2)
     assert by_id[3][1:] == (None, t, t, 1)
+
+
+def test_compaction_keeps_results(spark, tmp_path):
+    schema = ("video_id string, trending_date string, channel_title string, views string, "
+              "likes string, dislikes string, comment_count string, captured_at timestamp_ntz")
+    src = str(tmp_path / "src")
+    os.makedirs(src)
+    t = dt.datetime(2024, 5, 13, 10)
+    for i in range(4):
+        rows = [("v", "24.13.05", "c", str(10 * i), "1", "0", "0", t + dt.timedelta(hours=i)),
+                ("w", "24.14.05", "d", "5", "1", "0", "0", t)]
+        _drop(spark, rows, schema, src, f"p{i}.parquet", 1_700_000_000 + i)
+    sink, quarantine, ckpt = (str(tmp_path / n) for n in ("sink", "q", "ckpt"))
+    sch = spark.createDataFrame([], schema).schema
+    trending_ingest.start(spark, src, sch, sink, quarantine, ckpt).awaitTermination()
+    before = sorted(tuple(r) for r in trending_ingest.current_table(spark, sink).collect())
+    bases = str(tmp_path / "bases")
+    trending_ingest.compact(spark, sink, bases, 1)
+    trending_ingest.compact(spark, sink, bases, 2)
+    after = sorted(tuple(r) for r in trending_ingest.current_table(spark, sink, bases).collect())
+    assert before == after
+    from tabwright.streaming.compaction import committed_bases
+    assert committed_bases(spark, bases) == [1, 2]
+    base_rows = spark.read.parquet(bases + "/upto=2").count()
+    assert base_rows == 4  # v at three capture times and w once, merged from batches 0 to 2
+    assert [r for r in after if r[0] == "v"][0][-1] == 4
