@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabwright.functions.text import strip_links, tags
@@ -28,11 +28,15 @@ def _unique_tweets(spark, base_dir) -> DataFrame:
 
 
 def party_value_counts(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Rows per raw party value (NULL included) and their share of all rows."""
-    counts = read_table(spark, base_dir, "tweets").groupBy("party").agg(
-        F.count(F.lit(1)).alias("n"))
-    # The window runs over the grouped rows: one per distinct label.
-    return counts.withColumn("share", F.col("n") / F.sum("n").over(Window.partitionBy()))
+    """Rows per raw party value (NULL included) and their share of all rows.
+
+    The denominator is the table's row count, answered from Parquet footers, so no global
+    window gathers the (possibly many) distinct labels into one task.
+    """
+    tweets = read_table(spark, base_dir, "tweets")
+    total = tweets.count()
+    counts = tweets.groupBy("party").agg(F.count(F.lit(1)).alias("n"))
+    return counts.withColumn("share", F.col("n") / F.lit(float(total)) if total else F.lit(None))
 
 
 PARTY_VALUE_COUNTS_SQL = """

@@ -59,3 +59,12 @@ def test_profiles_plan_the_same_for_any_width(spark, base):
     d_narrow = plan_of(describe_numeric(cards_df, cols[:2]))
     d_wide = plan_of(describe_numeric(cards_df, cols))
     assert d_narrow.count("Exchange") == d_wide.count("Exchange")
+
+
+def test_latest_row_per_key_combines_before_the_shuffle(spark, base):
+    plan = plan_of(trending.channel_daily_stats(spark, base))
+    tree = plan.split("\n\n")[0]
+    lines = [l for l in tree.splitlines() if "Aggregate" in l or "Exchange" in l]
+    # Reading bottom-up: a partial aggregate sits below the first exchange.
+    bottom = [l.strip("+- :") for l in reversed(lines)]
+    assert "Aggregate" in bottom[0] and "Exchange" in bottom[1]
