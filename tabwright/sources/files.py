@@ -47,7 +47,11 @@ RECIPES_JSON_SCHEMA = T.StructType([
 
 
 def read_listings_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Header CSV of listings read with the declared schema; the header is never data."""
+    """Header CSV of listings read with the declared schema; the header is never data.
+
+    Quoted names may hold line breaks, so files are read whole (``multiLine``); parallelism
+    comes from the number of delivered files, which producers should keep moderate in size.
+    """
     return (spark.read.schema(LISTINGS_CSV_SCHEMA).option("header", True)
             .option("mode", "PERMISSIVE").option("multiLine", True)
             .csv(path))

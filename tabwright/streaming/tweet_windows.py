@@ -7,6 +7,12 @@ a late side output; the others are written, deduplicated by tweet id, as
 batch's newest posting time. A replayed batch sees the same earlier batches and rewrites the
 same folders. Window counts are exact distinct counts over everything written, so windows
 stay open for any row inside the lateness bound.
+
+Why not Spark's windowed state: an exact distinct count per window would keep every tweet id
+and handle of the hour in one state entry (one task), and chaining deduplication with the
+aggregation is only supported in append mode, which withholds every window until the watermark
+passes it. Here the distinct counts are ordinary distributed aggregations over deduplicated
+rows, and ``compaction`` keeps the number of parts read bounded.
 """
 
 from __future__ import annotations
