@@ -187,3 +187,26 @@ SELECT term_code,
   count(*) AS total
 FROM sections GROUP BY term_code
 """
+
+
+def course_term_grade_distribution(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per term and subject: sections, graded students and the share of each letter grade among
+    them (NULL when nobody was graded); one aggregate pass."""
+    sections = read_table(spark, base_dir, "sections")
+    aggs = [F.count(F.lit(1)).alias("sections"), F.sum(graded_count()).alias("graded")]
+    aggs += [F.sum(c).alias(f"_{c}") for c in LETTER_COUNTS]
+    per = sections.groupBy("term_code", "subject_code").agg(*aggs)
+    shares = [F.when(F.col("graded") > 0, F.col(f"_{c}") / F.col("graded"))
+              .alias(c.replace("_count", "_share")) for c in LETTER_COUNTS]
+    return per.select("term_code", "subject_code", "sections", "graded", *shares)
+
+
+COURSE_TERM_GRADE_DISTRIBUTION_SQL = """
+SELECT term_code, subject_code, count(*) AS sections,
+       sum(a_count + ab_count + b_count + bc_count + c_count + d_count + f_count) AS graded,
+""" + ",\n".join(
+    f"  CASE WHEN sum(a_count + ab_count + b_count + bc_count + c_count + d_count + f_count) > 0 "
+    f"THEN sum({c}) / sum(a_count + ab_count + b_count + bc_count + c_count + d_count + f_count) "
+    f"END AS {c.replace('_count', '_share')}" for c in LETTER_COUNTS) + """
+FROM sections GROUP BY term_code, subject_code
+"""
