@@ -52,7 +52,9 @@ def labeled_listings(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def _indexers():
-    label = StringIndexer(inputCol="label_text", outputCol="label", stringOrderType="frequencyDesc")
+    # A room type that only appears among test rows keeps its row (with an index of its own).
+    label = StringIndexer(inputCol="label_text", outputCol="label", stringOrderType="frequencyDesc",
+                          handleInvalid="keep")
     group = StringIndexer(inputCol=GROUP, outputCol=f"{GROUP}_idx", handleInvalid="keep")
     return label, group
 
