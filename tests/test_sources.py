@@ -36,6 +36,7 @@ def test_listings_csv_types_and_quarantine(spark, tmp_path):
 def test_quiz_tsv_quarantines_invalid_codes(spark, tmp_path):
     items = [f"{t}{i}" for t in ("EXT", "EST", "AGR", "CSN", "OPN") for i in range(1, 11)]
     header = "\t".join(["respondent_id", "dateload", "country"] + items) + "\n"
+    # Invented answers, made up for the test; the second and third rows carry invalid codes.
     good = "\t".join(["1", "2024-01-01 00:00:00", "NONE"] + ["3"] * 49 + ["0"]) + "\n"
     bad = "\t".join(["2", "2024-01-01 00:00:00", "GB"] + ["6"] + ["1"] * 49) + "\n"
     text = "\t".join(["3", "2024-01-01 00:00:00", "US"] + ["x"] + ["1"] * 49) + "\n"
@@ -48,6 +49,7 @@ def test_quiz_tsv_quarantines_invalid_codes(spark, tmp_path):
 
 def test_recipes_json_missing_fields(spark, tmp_path):
     src = str(tmp_path / "r.json")
+    # Invented recipes, made up for the test.
     _write(src, '{"recipe_id": 1, "name": "Soup", "ingredients": ["1 cup"], "method": ["a", "b"]}\n'
                 '{"recipe_id": 2, "name": "Tea", "description": "  ", "method": []}\n')
     got = sorted(tuple(r) for r in files.recipe_list_sizes(files.read_recipes_json(spark, src)).collect())
@@ -56,6 +58,7 @@ def test_recipes_json_missing_fields(spark, tmp_path):
 
 def test_csv_folder_catalog_keeps_leading_zeros_and_shares_views(spark, tmp_path):
     folder = str(tmp_path / "cat")
+    # Invented codes, made up for the test.
     _write(os.path.join(folder, "rooms.csv"), "room_code,subject_code\n007,012\n10,0\n,9\n")
     _write(os.path.join(folder, "notes.csv"), "a,b\n1,2\n")
     _write(os.path.join(folder, "skip.txt"), "not a table\n")

@@ -63,6 +63,7 @@ def test_price_changes_with_state_and_replays(spark, tmp_path):
     os.makedirs(src)
     t = dt.datetime(2024, 1, 1)
     d = dt.timedelta(days=1)
+    # Invented scrapes, made up for the test; the second file replays one earlier scrape.
     _drop(spark, [(1, t, "10"), (1, t + d, "10"), (2, t, None)], schema, src, "a.parquet", 1_700_000_000)
     _drop(spark, [(1, t + 2 * d, "12"), (1, t + d, "10"), (2, t + d, "5"), (2, t + 2 * d, None)],
           schema, src, "b.parquet", 1_700_000_001)
@@ -80,6 +81,7 @@ def test_trending_current_table_keeps_latest_capture(spark, tmp_path):
     src = str(tmp_path / "src")
     os.makedirs(src)
     t = dt.datetime(2024, 5, 13, 10)
+    # Invented captures, made up for the test; "bad" is an unreadable day.
     rows1 = [("v", "24.13.05", "c", "10", "1", "0", "0", t), ("v", "bad", "c", "1", "1", "1", "1", t)]
     rows2 = [("v", "24.13.05", "c", "30", "2", "0", "1", t + dt.timedelta(hours=5)),
              ("v", "24.13.05", "c", "20", "9", "0", "1", t + dt.timedelta(hours=5)),
@@ -97,6 +99,7 @@ def test_trending_current_table_keeps_latest_capture(spark, tmp_path):
 def test_snapshot_table_is_idempotent_and_order_free(spark, tmp_path):
     schema = "listing_id long, price int, scraped_at timestamp_ntz"
     t = dt.datetime(2024, 1, 1)
+    # Invented scrapes, made up for the test.
     b1 = spark.createDataFrame([(1, 10, t), (2, 5, t)], schema)
     b2 = spark.createDataFrame([(1, 12, t + dt.timedelta(days=1)), (1, 12, t + dt.timedelta(days=1))], schema)
     b3 = spark.createDataFrame([(2, 7, t + dt.timedelta(days=2)), (3, None, t)], schema)
@@ -119,6 +122,7 @@ def test_compaction_keeps_results(spark, tmp_path):
     src = str(tmp_path / "src")
     os.makedirs(src)
     t = dt.datetime(2024, 5, 13, 10)
+    # Invented captures, made up for the test.
     for i in range(4):
         rows = [("v", "24.13.05", "c", str(10 * i), "1", "0", "0", t + dt.timedelta(hours=i)),
                 ("w", "24.14.05", "d", "5", "1", "0", "0", t)]
