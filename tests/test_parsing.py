@@ -60,3 +60,10 @@ def test_links_tags_and_mentions(spark):
 def test_title_words(spark):
     df = spark.createDataFrame([("  Meazapy  rocks! MEAZAPY, again ",)], "t string")
     assert df.select(text.title_words("t")).first()[0] == ["meazapy", "rocks", "meazapy", "again"]
+
+
+def test_python_column_is_null_safe(spark):
+    from tabwright.functions.udf import python_column
+    square = python_column(lambda v: int(v) * int(v), "int")
+    df = spark.createDataFrame([(3,), (None,), (-4,)], "x int")
+    assert [r[0] for r in df.select(square("x")).collect()] == [9, None, 16]
