@@ -73,3 +73,22 @@ def test_strength_leaderboard_and_run_log(spark, base):
         mine = [r for r in runs if r["experiment"] == exp]
         assert mine and sum(r["best"] for r in mine) == 1
     assert len({r["run_id"] for r in runs}) == len(runs)
+
+
+def test_room_type_models(spark, base):
+    from tabwright.plans import room_types
+    pred = room_types.room_type_classifier(spark, base).collect()
+    acc = sum(r["label"] == r["prediction"] for r in pred) / len(pred)
+    train, _, _ = room_types._data(spark, base)
+    counts = [r["count"] for r in train.groupBy("label_text").count().collect()]
+    assert acc >= max(counts) / sum(counts) + 0.05
+    assert all(0 <= r["probability"] <= 1 for r in pred)
+    sweep = sorted(room_types.room_type_feature_sweep(spark, base).collect(), key=lambda r: r["n"])
+    assert [r["n"] for r in sweep] == list(range(1, 9))
+    for a, b in zip(sweep, sweep[1:]):
+        assert b["features"][: len(a["features"])] == a["features"]
+    comp = {(r["treatment"], r["classifier"]): r for r in
+            room_types.room_type_treatment_comparison(spark, base).collect()}
+    assert comp[("raw", "naive_bayes")]["status"] == "n/a"
+    assert comp[("treated", "naive_bayes")]["status"] == "ok"
+    assert all(0 <= r["accuracy"] <= 1 for r in comp.values() if r["status"] == "ok")
