@@ -83,9 +83,11 @@ def fit_minmax(df: DataFrame, columns: Sequence[str], low: float = 0.0,
 
 
 def percentile_bounds(df: DataFrame, columns: Sequence[str], low: float = 0.01,
-                      high: float = 0.99) -> dict[str, tuple[float | None, float | None]]:
-    """Exact ``low`` and ``high`` percentiles (value at position ceil(p * n)) per column."""
-    got = exact_percentiles(df, columns, [low, high])
+                      high: float = 0.99, extra=None, extra_out=None
+                      ) -> dict[str, tuple[float | None, float | None]]:
+    """Exact ``low`` and ``high`` percentiles (value at position ceil(p * n)) per column;
+    ``extra`` aggregates ride along in the same first pass (see ``exact_percentiles``)."""
+    got = exact_percentiles(df, columns, [low, high], extra=extra, extra_out=extra_out)
     return {c: (got[(c, float(low))], got[(c, float(high))]) for c in columns}
 
 
@@ -121,12 +123,13 @@ def fit_skew_correction(df: DataFrame, columns: Sequence[str], threshold: float
     whose transform would leave the finite domain (ln of a non-positive number, exp overflow)
     is left unchanged and reported as skipped.
     """
-    row = df.agg(*[F.skewness(F.col(c).cast("double")).alias(f"s_{i}")
-                   for i, c in enumerate(columns)]).first()
-    bounds = percentile_bounds(df, columns, low, high)
+    moments: dict[str, dict] = {}
+    # Skewness rides along with the percentile sketches: one scan for both.
+    bounds = percentile_bounds(df, columns, low, high, extra={"skew": F.skewness},
+                               extra_out=moments)
     plans, exprs = [], {}
-    for i, c in enumerate(columns):
-        skew = row[f"s_{i}"]
+    for c in columns:
+        skew = moments.get(c, {}).get("skew")
         lo, hi = bounds[c]
         if skew is None or math.isnan(skew) or abs(skew) <= threshold or lo is None:
             plans.append(SkewPlan(c, skew, "none", lo, hi))

@@ -16,9 +16,9 @@ rank (possible only for tiny inputs) is widened to the whole column and recomput
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 _INF = float("inf")
@@ -33,17 +33,29 @@ def long_values(df: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 
 def exact_percentiles(df: DataFrame, columns: Sequence[str], probs: Sequence[float],
-                      accuracy: int = 10000) -> dict[tuple[str, float], float | None]:
-    """{(column, p): value at position ceil(p * n)} over non-NULL values; None when n = 0."""
+                      accuracy: int = 10000,
+                      extra: dict[str, Callable[[Column], Column]] | None = None,
+                      extra_out: dict[str, dict[str, object]] | None = None,
+                      ) -> dict[tuple[str, float], float | None]:
+    """{(column, p): value at position ceil(p * n)} over non-NULL values; None when n = 0.
+
+    ``extra`` names further aggregates of each column's values (for example skewness) that
+    ride along in the first pass; their results land in ``extra_out[column][name]``.
+    """
     spark = df.sparkSession
     values = long_values(df, columns)
     eps = 1.0 / accuracy
     lows = [max(0.0, p - 2 * eps) for p in probs]
     highs = [min(1.0, p + 2 * eps) for p in probs]
+    extra = extra or {}
     stats = values.groupBy("column_name").agg(
         F.count(F.lit(1)).alias("n"),
         F.percentile_approx("value", lows, accuracy).alias("lo"),
-        F.percentile_approx("value", highs, accuracy).alias("hi")).collect()
+        F.percentile_approx("value", highs, accuracy).alias("hi"),
+        *[fn(F.col("value")).alias(f"x_{name}") for name, fn in extra.items()]).collect()
+    if extra_out is not None:
+        for row in stats:
+            extra_out[row["column_name"]] = {name: row[f"x_{name}"] for name in extra}
     bounds = []
     for row in stats:
         for j, p in enumerate(probs):
