@@ -239,3 +239,16 @@ def test_archive_day_range_read_is_pruned_and_exact(spark, base, tmp_path):
     assert part.select(*cols).exceptAll(want).count() == 0
     assert want.exceptAll(part.select(*cols)).count() == 0
     assert part.count() > 0
+
+
+def test_job_ad_locations_pieces(spark, tmp_path):
+    # Invented ads, made up for the test.
+    rows = [(1, "US, NY, New York", "1"), (2, "US, , ", "0"), (3, "GB, LND, London, Soho", "0"),
+            (4, None, " 1 "), (5, "US,NY", "0"), (6, "US, NY, Albany", "x")]
+    ads = spark.createDataFrame(rows, "job_id long, location string, fraudulent string")
+    folder = tmp_path / "t"
+    ads.write.parquet(str(folder / "job_ads.parquet"))
+    got = {(r["country"], r["state"]): (r["ads"], r["fraud_ads"], r["cities"])
+           for r in jobs.job_ad_locations(spark, str(folder)).collect()}
+    assert got == {("US", "NY"): (3, 1, 2), ("US", None): (1, 0, 0), ("GB", "LND"): (1, 0, 1),
+                   (None, None): (1, 1, 0)}

@@ -88,3 +88,11 @@ def test_top_k_breaks_ties_by_key(spark):
     df = spark.createDataFrame([(i, i % 3) for i in range(10)], "id int, score int")
     got = [tuple(r) for r in top_k(df, 4, [F.desc("score"), F.asc("id")]).collect()]
     assert got == [(2, 2, 1), (5, 2, 2), (8, 2, 3), (1, 1, 4)]
+
+
+def test_percent_rounds_half_up_exactly(spark):
+    from tabwright.operators.profile import percent
+    rows = [(1, 800), (1, 8), (1, 3), (2, 3), (0, 0), (5, 5)]
+    df = spark.createDataFrame(rows, "n long, total long")
+    got = [r[0] for r in df.select(percent(F.col("n"), F.col("total"))).collect()]
+    assert got == [0.13, 12.5, 33.33, 66.67, 0.0, 100.0]
