@@ -38,8 +38,9 @@ def ask(block: int, keys: np.ndarray, vals: np.ndarray, shards: int) -> pa.Table
         "vals": pa.array([vals[cuts[s]:cuts[s + 1]].tobytes() for s in full], pa.binary())})
 
 
-def answer(questions: DataFrame, rule: Callable[[np.ndarray, np.ndarray, np.ndarray], tuple]) -> DataFrame:
-    """Let each shard answer all blocks; returns rows of the same form.
+def answer(questions: DataFrame, rule: Callable[[np.ndarray, np.ndarray, np.ndarray], tuple],
+           with_keys: bool = True) -> DataFrame:
+    """Let each shard answer all blocks; returns rows of the same form, with the keys answered if asked.
 
     ``rule(groups, starts, vals)`` gets the questions ordered by key: each one's key number, the first
     position of each key, and the values; it returns which questions to answer, and the answers.
@@ -56,7 +57,7 @@ def answer(questions: DataFrame, rule: Callable[[np.ndarray, np.ndarray, np.ndar
         rows = [part[part >= 0] for part in np.split(back, ends[:-1])]
         asked = [k[b >= 0] for k, b in zip(np.split(keys, ends[:-1]), np.split(back, ends[:-1]))]
         return pa.table({"block": table["block"], "shard": table["shard"],
-                         "keys": pa.array([k.tobytes() for k in asked], pa.binary()),
+                         "keys": pa.array([k.tobytes() if with_keys else b"" for k in asked], pa.binary()),
                          "vals": pa.array([found[r].tobytes() for r in rows], pa.binary())})
 
     return questions.groupBy("shard").applyInArrow(run, QUESTIONS)

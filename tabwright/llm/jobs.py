@@ -1,11 +1,14 @@
 """The corpus operators applied to whole tables; each job is ``job(spark, base_dir) -> DataFrame``.
 
 Documents whose key has a certain CRC-32 remainder are held out from learning, so that scores of
-unseen documents can be told apart in the results.
+unseen documents can be told apart in the results. The environment variable ``TOKENIZER_DIR`` names the
+folder with the tokenizers' files, on the driver and on executors.
 """
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -13,6 +16,9 @@ from tabwright.llm.chat import format_chats, read_chats
 from tabwright.llm.exact_dedup import exact_copies
 from tabwright.llm.frames import save
 from tabwright.llm.language import learn_languages
+from tabwright.llm.ngrams import score_texts
+from tabwright.llm.packing import WORDS, pack_documents
+from tabwright.llm.pieces import PIECES, decode_pieces, encode_pieces
 from tabwright.llm.quality import features, learn_quality
 from tabwright.llm.repeats import remove_repeats
 from tabwright.llm.simhash import simhash_groups
@@ -20,6 +26,10 @@ from tabwright.llm.vectors import vector_groups
 from tabwright.sources import read_table
 
 
+def tokenizer_file(name: str) -> str:
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
+
+
 def held_out(folds: int, fold: int) -> Column:
     """Whether a document's key falls into the fold that nothing is learned from."""
     return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % folds == fold, F.lit(False))
@@ -50,6 +60,15 @@ def exact_document_copies(spark: SparkSession, base_dir: str) -> DataFrame:
     return exact_copies(read_table(spark, base_dir, "documents"))
 
 
+def document_pieces(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every document as SentencePiece identifiers, and whether decoding them gives its text back."""
+    docs = read_table(spark, base_dir, "documents").select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
+    coded = docs.withColumn("ids", encode_pieces(F.col("text"), tokenizer_file(PIECES)))
+    coded = coded.withColumn("decoded", decode_pieces(F.col("ids"), tokenizer_file(PIECES)))
+    return coded.select("doc_id", "ids", F.size("ids").cast("long").alias("n_tokens"),
+                        F.sha2("decoded", 256).alias("decoded_sha256"), (F.col("decoded") == F.col("text")).alias("round_trip"))
+
+
 def threads(conversations: DataFrame) -> DataFrame:
     """Conversations whose turns follow one another, as reply trees without branches."""
     place = F.row_number().over(Window.partitionBy("conv_id").orderBy("turn", "role", "text"))
@@ -70,11 +89,24 @@ def chat_digests(conversations: DataFrame) -> DataFrame:
         F.length("chat").cast("long").alias("formatted_chars"))
 
 
+def document_log_probabilities(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Log probability of every document under a language model learned from those not held out."""
+    fold = held_out(7, 2)
+    scored = score_texts(read_table(spark, base_dir, "documents"), ~fold)
+    return scored.select("doc_id", fold.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
 def near_duplicate_vectors(spark: SparkSession, base_dir: str) -> DataFrame:
     """Groups of embeddings of one label whose cosine similarity is at least 0.98."""
     return vector_groups(read_table(spark, base_dir, "embeddings"))
 
 
+def packed_documents(spark: SparkSession, base_dir: str) -> DataFrame:
+    """All documents as pieces of sequences of 2,048 tokens, with a checksum of each piece's tokens."""
+    pieces = pack_documents(read_table(spark, base_dir, "documents"), tokenizer_file(WORDS))
+    return pieces.select("doc_id", "start", "length", F.crc32("tokens").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
+
+
 def repeated_passages(spark: SparkSession, base_dir: str) -> DataFrame:
     """Words that each document loses to earlier documents' passages of 50 words, and what is left."""
     docs = read_table(spark, base_dir, "documents").select("doc_id", "text")

@@ -10,7 +10,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tabwright.llm.words import hash_windows, hash_words
+from tabwright.llm.words import as_list, hash_windows, hash_words
 
 UNKNOWN = "und"
 STRUCT = "struct<lang_pred: string, score: double, reliable: boolean>"
@@ -29,7 +29,7 @@ def subwords(words: pa.Array, buckets: int, longest: int = 4) -> tuple[np.ndarra
     """Bucket numbers of each word and its letter sequences up to ``longest``, and each one's word."""
     marked = pc.binary_join_element_wise("<", words.cast(pa.string()), ">", "")
     sizes = pc.utf8_length(marked).to_numpy().astype(np.int64)
-    letters = np.frombuffer("".join(marked.to_pylist()).encode("utf-32-le"), np.uint32).astype(np.uint64) + np.uint64(1)
+    letters = np.frombuffer("".join(as_list(marked)).encode("utf-32-le"), np.uint32).astype(np.uint64) + np.uint64(1)
     owner = np.repeat(np.arange(len(sizes)), sizes)
     left = np.repeat(np.cumsum(sizes), sizes) - np.arange(len(letters))
     found, owners = [hash_words(words)], [np.arange(len(sizes))]

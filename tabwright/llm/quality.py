@@ -11,7 +11,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tabwright.llm.words import split_words
+from tabwright.llm.words import as_list, split_words
 
 #: Kinds of bytes that are counted: upper and lower case, digits, parts of other letters, blanks,
 #: line ends, common punctuation, and all other signs.
@@ -28,7 +28,7 @@ def text_features(texts: pa.Array) -> np.ndarray:
     """The ``FEATURES`` of each text, a row per text; null counts as empty."""
     texts = pc.fill_null(texts, "").cast(pa.large_string())
     n, sizes = len(texts), pc.binary_length(texts).to_numpy()
-    data = np.frombuffer(b"".join(texts.cast(pa.large_binary()).to_pylist()), np.uint8)
+    data = np.frombuffer(b"".join(as_list(texts.cast(pa.large_binary()))), np.uint8)
     kinds = np.bincount(np.repeat(np.arange(n) * 8, sizes) + KINDS[data], minlength=8 * n).reshape(n, 8)
     words, at = split_words(texts)
     counts = np.diff(at)
@@ -36,7 +36,7 @@ def text_features(texts: pa.Array) -> np.ndarray:
     codes = words.dictionary_encode()
     first = pc.binary_slice(codes.dictionary.cast(pa.binary()), 0, 1)
     last = pc.binary_slice(codes.dictionary.cast(pa.binary()), -1)
-    kind = lambda x: KINDS[np.frombuffer(b"".join(x.to_pylist()), np.uint8)]
+    kind = lambda x: KINDS[np.frombuffer(b"".join(as_list(x)), np.uint8)]
     capital, sign = kind(first) == 0, kind(last) == 7
     ids = codes.indices.to_numpy()
     share = lambda x: np.bincount(owner, x, minlength=n) / np.maximum(counts, 1)

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tabwright.llm.components import Forest, connected_components
 from tabwright.llm.frames import save, small_batches
 from tabwright.llm.meetings import meet
-from tabwright.llm.words import split_words
+from tabwright.llm.words import as_list, split_words
 
 #: Members of a bucket that are compared as one block; larger buckets are compared in pairs of blocks.
 BLOCK = 2048
@@ -43,7 +43,7 @@ def fingerprints(docs: DataFrame, key: str, text: str, width: int) -> DataFrame:
     def run(batches):
         for batch in small_batches(batches):
             words, at = split_words(pc.ascii_lower(batch["text"]))
-            words = words.to_pylist()
+            words = as_list(words)
             fps = np.array([fingerprint(words[i:j], width) for i, j in zip(at[:-1], at[1:])], np.uint64)
             yield pa.RecordBatch.from_arrays([batch["id"], pa.array(fps.view(np.int64))], ["id", "fp"])
 
