@@ -36,9 +36,10 @@ def reply_paths(messages: DataFrame, branches: int | None = None) -> DataFrame:
     nodes = messages.select("node")
     known = messages.join(nodes.select(F.col("node").alias("parent")), "parent", "left_semi").select("node", "parent")
     state = save(messages.select("tree", "node", F.coalesce("score", F.lit(0.0)).alias("total")).join(known, "node", "left")
-                 .select("tree", "node", F.col("parent").alias("up"), F.lit(1).alias("steps"), "total"), "replies")
-    first, hops = state, []
-    while len(hops) < 40 and not state.where("up IS NOT NULL").isEmpty():
+                 .select("tree", "node", F.col("parent").alias("up"), F.lit(1).cast("long").alias("steps"), "total"), "replies")
+    # After as many rounds as the longest possible path needs, only circles are left.
+    first, hops, rounds = state, [], state.count().bit_length()
+    while len(hops) < rounds and not state.where("up IS NOT NULL").isEmpty():
         hops.append(state.where("up IS NOT NULL").select("node", "up"))
         above = state.select(F.col("node").alias("up"), F.col("up").alias("next"), F.col("steps").alias("s"), F.col("total").alias("t"))
         state = save(state.join(above, "up", "left").select(

@@ -53,6 +53,8 @@ class LanguageModel:
 
     def predict(self, texts: pa.Array) -> tuple[list[str], np.ndarray]:
         """The likeliest language of each text and its calibrated probability (0 without letters)."""
+        if not self.names:
+            return [UNKNOWN] * len(texts), np.zeros(len(texts))
         words, owner = letter_words(texts)
         coded = words.dictionary_encode()
         bucket, word = subwords(coded.dictionary, len(self.table))
@@ -138,12 +140,13 @@ def learn_languages(docs: DataFrame, key: str = "doc_id", text: str = "text", la
                     sample_rows: int = 600) -> LanguageModel:
     """Fit on about ``sample_rows`` texts of each language, chosen by a hash of their keys.
 
-    Rows with a null language or text are ignored. There must be at least one language.
+    Rows with a null language or text are ignored. Without any, every text's
+    language is unknown.
     """
     known = docs.where(F.col(lang).isNotNull() & F.col(text).isNotNull())
     counts = known.groupBy(lang).count().collect()
     if not counts:
-        raise ValueError("no row has both a text and a language")
+        return LanguageModel([], np.zeros((1, 0)), np.zeros(0), 1.0, 1.0)
     share = F.create_map(*[F.lit(x) for r in counts for x in (r[0], min(1.0, sample_rows / r[1]))])
     drawn = F.pmod(F.xxhash64(F.col(key), F.lit("sample")), F.lit(1 << 30)) < share[F.col(lang)] * (1 << 30)
     rows = known.where(drawn).select(F.col(key).alias("k"), F.col(text).alias("t"), F.col(lang).alias("l")).toArrow()

@@ -10,6 +10,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tabwright.llm.words import as_list, split_words
 
@@ -49,7 +50,7 @@ def text_features(texts: pa.Array) -> np.ndarray:
         kinds / np.maximum(sizes, 1)[:, None]]).astype(np.float32)
 
 
-@F.arrow_udf("array<float>")
+@F.arrow_udf(T.ArrayType(T.FloatType()))
 def features(texts: pa.Array) -> pa.Array:
     """``text_features`` as a column."""
     rows = [text_features(texts.slice(i, 1000)) for i in range(0, len(texts), 1000)]
