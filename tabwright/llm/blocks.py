@@ -2,7 +2,8 @@
 
 A question such as "does this passage occur elsewhere?" needs every other document. Instead of a row
 per passage, each block of documents sends its sorted distinct keys to shards, one binary value per
-shard; a shard sees all blocks' keys of one range of values and answers each block.
+shard; a shard sees all blocks' keys of one range of values and answers each block. There are four
+times as many blocks as shards, because every block sends a value to every shard.
 """
 
 from __future__ import annotations
@@ -20,13 +21,25 @@ QUESTIONS = "block long, shard long, keys binary, vals binary"
 
 def in_blocks(packed: DataFrame, size: int) -> tuple[DataFrame, int]:
     """Add ``block`` to rows with ``id`` and ``text``: about ``size`` bytes of text in each, in smaller
-    blocks if there were fewer than four for each shuffle partition. Also returns their number."""
+    blocks if there were fewer than two for each shuffle partition. Also returns their number."""
     total = packed.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     parts = int(packed.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    blocks = max(math.ceil(total / size), 4 * parts)
+    blocks = max(math.ceil(total / size), 2 * parts)
     return packed.select(F.pmod(F.xxhash64("id", "text"), F.lit(blocks)).alias("block"), "*"), blocks
 
 
+def shrink(values: np.ndarray) -> bytes:
+    """Whole numbers in the fewest bytes each that hold them all, after a byte that tells how many."""
+    low, high = values.min(initial=0), values.max(initial=0)
+    size = next(n for n in (1, 2, 4, 8) if -(1 << (8 * n - 1)) <= low and high < 1 << (8 * n - 1))
+    return bytes([size]) + values.astype(f"i{size}").tobytes()
+
+
+def stretch(data: bytes) -> np.ndarray:
+    """Undo ``shrink``."""
+    return np.frombuffer(data, f"i{data[0]}", offset=1).astype(np.int64)
+
+
 def ask(block: int, keys: np.ndarray, vals: np.ndarray, shards: int) -> pa.Table:
     """The questions of one block: ascending ``keys``, and ``vals`` with a row of longs per key."""
     edges = np.array([(i << 64) // shards for i in range(1, shards)], np.uint64)
@@ -35,7 +48,7 @@ def ask(block: int, keys: np.ndarray, vals: np.ndarray, shards: int) -> pa.Table
     return pa.table({
         "block": pa.array([block] * len(full), pa.int64()), "shard": pa.array(full, pa.int64()),
         "keys": pa.array([keys[cuts[s]:cuts[s + 1]].tobytes() for s in full], pa.binary()),
-        "vals": pa.array([vals[cuts[s]:cuts[s + 1]].tobytes() for s in full], pa.binary())})
+        "vals": pa.array([shrink(vals[cuts[s]:cuts[s + 1]]) for s in full], pa.binary())})
 
 
 def answer(questions: DataFrame, rule: Callable[[np.ndarray, np.ndarray, np.ndarray], tuple],
@@ -47,7 +60,7 @@ def answer(questions: DataFrame, rule: Callable[[np.ndarray, np.ndarray, np.ndar
     """
     def run(table: pa.Table) -> pa.Table:
         keys = [np.frombuffer(x.as_py(), np.uint64) for x in table["keys"]]
-        vals = np.concatenate([np.frombuffer(x.as_py(), np.int64).reshape(len(k), -1) for k, x in zip(keys, table["vals"])])
+        vals = np.concatenate([stretch(x.as_py()).reshape(len(k), -1) for k, x in zip(keys, table["vals"])])
         ends, keys = np.cumsum([len(k) for k in keys]), np.concatenate(keys)
         order = np.argsort(keys, kind="stable")
         new = np.concatenate([[True], keys[order][1:] != keys[order][:-1]])
@@ -58,7 +71,7 @@ def answer(questions: DataFrame, rule: Callable[[np.ndarray, np.ndarray, np.ndar
         asked = [k[b >= 0] for k, b in zip(np.split(keys, ends[:-1]), np.split(back, ends[:-1]))]
         return pa.table({"block": table["block"], "shard": table["shard"],
                          "keys": pa.array([k.tobytes() if with_keys else b"" for k in asked], pa.binary()),
-                         "vals": pa.array([found[r].tobytes() for r in rows], pa.binary())})
+                         "vals": pa.array([shrink(found[r]) for r in rows], pa.binary())})
 
     return questions.groupBy("shard").applyInArrow(run, QUESTIONS)
 
@@ -66,5 +79,5 @@ def answer(questions: DataFrame, rule: Callable[[np.ndarray, np.ndarray, np.ndar
 def read_answers(table: pa.Table) -> tuple[np.ndarray, np.ndarray]:
     """Keys in ascending order and their values, from the answers of all shards to one block."""
     rows = sorted(zip(table["shard"].to_pylist(), table["keys"], table["vals"]), key=lambda r: r[0])
-    joined = lambda i: b"".join(r[i].as_py() for r in rows)
-    return np.frombuffer(joined(1), np.uint64), np.frombuffer(joined(2), np.int64)
+    return (np.frombuffer(b"".join(keys.as_py() for _, keys, _ in rows), np.uint64),
+            np.concatenate([np.zeros(0, np.int64), *(stretch(vals.as_py()) for _, _, vals in rows)]))

@@ -56,7 +56,7 @@ def _distinct(keys: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray
 def _in_several(groups, starts, vals):
     low, high = (f.reduceat(vals[:, 0], starts) for f in (np.minimum, np.maximum))
     told = ((low != high) | (low == SEVERAL))[groups]
-    return told, vals[told][:, :0]
+    return told, np.zeros(told.sum(), np.int64)
 
 
 def _earlier(groups, starts, vals):
@@ -84,17 +84,18 @@ def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", win
     Rows of equal keys don't remove from each other. Keys must be whole numbers.
     """
     blocks, count = in_blocks(pack(docs, key, text), block_bytes)
+    shards = count // 4
 
     def anchors(table: pa.Table) -> pa.Table:
         passages = Passages(table, window)
         at, keys = passages.anchors()
         keys, low, high = _distinct(keys, passages.ids[at])
-        return ask(table["block"][0].as_py(), keys, np.where(low == high, low, SEVERAL), count)
+        return ask(table["block"][0].as_py(), keys, np.where(low == high, low, SEVERAL), shards)
 
     def windows(table: pa.Table, shared: pa.Table) -> pa.Table:
         shared, _ = read_answers(shared)
         if not (len(shared) and len(table)):
-            return ask(0, shared[:0], shared[:0], count)
+            return ask(0, shared[:0], shared[:0], shards)
         passages = Passages(table, window)
         at, keys = passages.anchors()
         found = np.zeros(len(passages.words) + passages.period, np.int64)
@@ -103,7 +104,7 @@ def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", win
         at, keys = passages.windows()
         near = found[at + passages.period] > found[at]
         keys, low, high = _distinct(keys[near], passages.ids[at[near]])
-        return ask(table["block"][0].as_py(), keys, np.stack([low, high], axis=1), count)
+        return ask(table["block"][0].as_py(), keys, np.stack([low, high], axis=1), shards)
 
     def cut(table: pa.Table, repeated: pa.Table) -> pa.Table:
         passages = Passages(table, window)
