@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tabwright.llm.blocks import QUESTIONS, answer, ask, in_blocks, read_answers
-from tabwright.llm.frames import save
+from tabwright.llm.blocks import QUESTIONS, answer, ask, in_blocks, read_answers, stretch
+from tabwright.llm.frames import small_batches
 from tabwright.llm.words import BASE, hash_words, split_words
 
 #: Stands for the end of a text, which is also what its first word follows.
@@ -40,10 +42,8 @@ class Tokens:
 
 
 def _totals(groups, starts, vals):
-    """All blocks' counts summed and doubled; one answer per key is odd, so that totals count it once."""
-    found = 2 * np.add.reduceat(vals[:, 0], starts)[groups]
-    found[starts] += 1
-    return np.ones(len(groups), bool), found
+    """All blocks' counts summed."""
+    return np.ones(len(groups), bool), np.add.reduceat(vals[:, 0], starts)[groups]
 
 
 class Mixture:
@@ -86,6 +86,66 @@ def learn_weights(seen: np.ndarray, tokens: int, distinct: int, rounds: int = 50
     return weights
 
 
+def vocabulary_size(rows: DataFrame) -> tuple[int, int]:
+    """How many distinct tokens, and how many tokens, the rows to learn from have."""
+    shards = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+    def distinct(batches):
+        for batch in small_batches(batches, 32 << 20):
+            words, _ = split_words(pc.ascii_lower(batch["text"]))
+            keys, counts = np.unique(np.append(hash_words(words), END), return_counts=True)
+            counts[keys == END] = batch.num_rows
+            yield from ask(0, keys, counts, shards).to_batches()
+
+    def count(table: pa.Table) -> pa.Table:
+        keys = np.unique(np.concatenate([np.frombuffer(k.as_py(), np.uint64) for k in table["keys"]]))
+        return pa.table({"distinct": [len(keys)], "tokens": [sum(int(stretch(v.as_py()).sum()) for v in table["vals"])]})
+
+    found = rows.where("learn").select("text").mapInArrow(distinct, QUESTIONS).groupBy("shard")
+    total = found.applyInArrow(count, "distinct long, tokens long").agg(F.sum("distinct"), F.sum("tokens")).first()
+    return total[0] or 0, total[1] or 0
+
+
+def with_counts(rows: DataFrame, block_bytes: int, run: Callable[[Tokens, np.ndarray, np.ndarray, np.ndarray], pa.Table],
+                schema: str) -> DataFrame:
+    """``run`` on every block's tokens, with how often each one's pair, context and word were learned."""
+    blocks, count = in_blocks(rows, block_bytes)
+    shards, pair_shards = max(1, count // 8), max(1, count * 3 // 8)
+
+    def questions(table: pa.Table) -> pa.Table:
+        own, block = Tokens(table), table["block"][0].as_py()
+        words = ask(block, own.words, own.count(own.word, len(own.words)), shards)
+        pairs = ask(block, own.pairs, own.count(own.pair, len(own.pairs)), pair_shards)
+        return pa.concat_tables([words, pairs.set_column(1, "shard", pc.add(pairs["shard"], shards))])
+
+    def told(table: pa.Table, answers: pa.Table) -> pa.Table:
+        own = Tokens(table)
+        _, word = read_answers(answers.filter(pc.less(answers["shard"], shards)))
+        _, pair = read_answers(answers.filter(pc.greater_equal(answers["shard"], shards)))
+        return run(own, pair[own.pair], word[own.context], word[own.word])
+
+    grouped = blocks.groupBy("block")
+    answers = answer(grouped.applyInArrow(questions, QUESTIONS), _totals, with_keys=False)
+    return grouped.cogroup(answers.groupBy("block")).applyInArrow(told, schema)
+
+
+def tune(rows: DataFrame, block_bytes: int) -> np.ndarray:
+    """Weights from the tokens of ``rows``, each judged by the counts of all others."""
+    def classes(own: Tokens, *counts: np.ndarray) -> pa.Table:
+        pair, context, word = (x[own.learned] - 1 for x in counts)
+        scale = lambda p: np.where(p > 0, np.round(np.log2(np.maximum(p, 1e-300)) * 8), -9999).astype(np.int64)
+        seen = np.column_stack([bucket(context), scale(pair / np.maximum(context, 1)), scale(word)])
+        seen, times = np.unique(seen, axis=0, return_counts=True)
+        return pa.table({"b": seen[:, 0], "p": seen[:, 1], "w": seen[:, 2], "n": times})
+
+    seen = (with_counts(rows, block_bytes, classes, "b long, p long, w long, n long")
+            .groupBy("b", "p", "w").agg(F.sum("n").alias("n")).toPandas().to_numpy(float))
+    seen[:, 1:3] = np.where(seen[:, 1:3] > -9999, 2.0 ** (seen[:, 1:3] / 8), 0.0)
+    tokens = seen[:, 3].sum()
+    seen[:, 2] /= max(tokens - 1, 1)
+    return learn_weights(seen, int(tokens), vocabulary_size(rows)[0])
+
+
 def score_texts(docs: DataFrame, learn: Column, key: str = "doc_id", text: str = "text",
                 block_bytes: int = 8 << 20, tuning: int = 10) -> DataFrame:
     """Score every text with a language model learned from the rows where ``learn`` is true.
@@ -97,8 +157,8 @@ def score_texts(docs: DataFrame, learn: Column, key: str = "doc_id", text: str =
     Words are compared without the case of A to Z, and each text ends with a token of its own. The model
     mixes relative frequencies of word pairs and of words with a uniform share. The mixture's weights
     depend on how often the context occurs and are learned by expectation-maximisation on held-out
-    counts: each token of every ``tuning``-th block is judged by the counts of all others, its own
-    occurrence deleted. All counts cover all rows that are learned from.
+    counts: in one of ``tuning`` parts of the rows, each token is judged by the part's other tokens, its
+    own occurrence deleted. The counts themselves cover all rows that are learned from.
 
     Blocks of documents exchange counts of distinct words and pairs, so frequent words cost no more than
     others, and no table of counts visits the driver. A null or empty text is one token, its end. Without
@@ -107,57 +167,17 @@ def score_texts(docs: DataFrame, learn: Column, key: str = "doc_id", text: str =
     """
     rows = docs.select(F.col(f"`{key}`").alias("id"), F.coalesce(F.col(f"`{text}`"), F.lit("")).alias("text"),
                        F.coalesce(learn, F.lit(False)).alias("learn"))
-    blocks, count = in_blocks(rows, block_bytes)
-    shards = max(1, count // 2)
-
-    def questions(table: pa.Table) -> pa.Table:
-        own, block = Tokens(table), table["block"][0].as_py()
-        asked = [ask(block, keys, own.count(of, len(keys)), shards) for keys, of in ((own.words, own.word), (own.pairs, own.pair))]
-        return pa.concat_tables([asked[0], asked[1].set_column(1, "shard", pc.add(asked[1]["shard"], shards))])
-
-    told = save(answer(blocks.groupBy("block").applyInArrow(questions, QUESTIONS), _totals, with_keys=False), "counts")
-
-    def sizes(batches):
-        for batch in batches:
-            found = np.frombuffer(b"".join(batch["vals"].to_pylist()), np.int64)
-            found = found[found % 2 == 1] // 2
-            yield pa.RecordBatch.from_pydict({"distinct": [int((found > 0).sum())], "tokens": [int(found.sum())]})
-
-    words = told.where(F.col("shard") < shards).select("vals").mapInArrow(sizes, "distinct long, tokens long")
-    distinct, tokens = (x or 0 for x in words.agg(F.sum("distinct"), F.sum("tokens")).first())
-
-    def counts(own: Tokens, table: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-        """How often each token's pair, its context and the token itself were learned."""
-        low = table.filter(pc.less(table["shard"], shards))
-        high = table.filter(pc.greater_equal(table["shard"], shards))
-        word, pair = read_answers(low)[1] // 2, read_answers(high)[1] // 2
-        return pair[own.pair], word[own.context], word[own.word]
+    distinct, tokens = vocabulary_size(rows)
+    part = rows.where(F.col("learn") & (F.pmod(F.xxhash64("id", F.lit("tune")), F.lit(tuning)) == 0))
+    model = Mixture(tune(part, block_bytes), tokens, distinct)
 
-    def tune(table: pa.Table, told: pa.Table) -> pa.Table:
-        own = Tokens(table)
-        pair, context, word = (x[own.learned] - 1 for x in counts(own, told))
-        scale = lambda p: np.where(p > 0, np.round(np.log2(np.maximum(p, 1e-300)) * 8), -9999).astype(np.int64)
-        seen = np.column_stack([bucket(context), scale(pair / np.maximum(context, 1)), scale(word / max(tokens - 1, 1))])
-        seen, times = np.unique(seen, axis=0, return_counts=True)
-        return pa.table({"b": seen[:, 0], "p": seen[:, 1], "w": seen[:, 2], "n": times})
-
-    def join(run, schema, only=F.lit(True)):
-        return blocks.where(only).groupBy("block").cogroup(told.where(only).groupBy("block")).applyInArrow(run, schema)
-
-    seen = (join(tune, "b long, p long, w long, n long", F.col("block") % tuning == 0)
-            .groupBy("b", "p", "w").agg(F.sum("n").alias("n")).toPandas().to_numpy(float))
-    seen[:, 1:3] = np.where(seen[:, 1:3] > -9999, 2.0 ** (seen[:, 1:3] / 8), 0.0)
-    model = Mixture(learn_weights(seen, tokens, distinct), tokens, distinct)
-
-    def score(table: pa.Table, told: pa.Table) -> pa.Table:
-        own = Tokens(table)
-        pair, context, word = counts(own, told)
+    def score(own: Tokens, pair: np.ndarray, context: np.ndarray, word: np.ndarray) -> pa.Table:
         per_text = lambda x: np.bincount(own.owner, x, minlength=len(own.sizes))
         return pa.table({"id": own.docs["id"], "n_tokens": own.sizes, "n_known": per_text(word > 0).astype(np.int64),
                          "base_score": per_text(np.log10((word + 1) / (tokens + distinct + 1))),
                          "score": per_text(model.log10(pair, context, word))})
 
     kind = rows.schema["id"].dataType.simpleString()
-    scored = join(score, f"id {kind}, n_tokens long, n_known long, base_score double, score double")
+    scored = with_counts(rows, block_bytes, score, f"id {kind}, n_tokens long, n_known long, base_score double, score double")
     return scored.select(F.col("id").alias(key), "n_tokens", "n_known", F.lit(tokens).cast("long").alias("train_tokens"),
                          "base_score", "score")
