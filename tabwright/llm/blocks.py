@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-QUESTIONS = "block long, shard long, keys binary, vals binary"
+QUESTIONS = "block long, shard long, keys binary, count long, vals binary"
 
 
 def in_blocks(packed: DataFrame, size: int) -> tuple[DataFrame, int]:
@@ -29,15 +29,31 @@ def in_blocks(packed: DataFrame, size: int) -> tuple[DataFrame, int]:
 
 
 def shrink(values: np.ndarray) -> bytes:
-    """Whole numbers in the fewest bytes each that hold them all, after a byte that tells how many."""
-    low, high = values.min(initial=0), values.max(initial=0)
-    size = next(n for n in (1, 2, 4, 8) if -(1 << (8 * n - 1)) <= low and high < 1 << (8 * n - 1))
-    return bytes([size]) + values.astype(f"i{size}").tobytes()
+    """Whole numbers as one byte each, followed by those that need more; or as eight bytes each if many do."""
+    values = values.ravel()
+    large = (values < -128) | (values >= 127)
+    if 2 * large.sum() > len(values):
+        return b"\x08" + values.astype("<i8").tobytes()
+    return b"\x01" + np.where(large, 127, values).astype("i1").tobytes() + values[large].astype("<i8").tobytes()
 
 
-def stretch(data: bytes) -> np.ndarray:
-    """Undo ``shrink``."""
-    return np.frombuffer(data, f"i{data[0]}", offset=1).astype(np.int64)
+def stretch(data: bytes, count: int) -> np.ndarray:
+    """Undo ``shrink`` for ``count`` numbers."""
+    if data[0] == 8:
+        return np.frombuffer(data, "<i8", offset=1).astype(np.int64)
+    values = np.frombuffer(data, "i1", count, offset=1).astype(np.int64)
+    values[values == 127] = np.frombuffer(data, "<i8", offset=1 + count)
+    return values
+
+
+def lay(keys: np.ndarray) -> bytes:
+    """Keys as all first bytes, all second bytes and so on, which compresses well when they ascend."""
+    return np.ascontiguousarray(keys.astype("<u8").view(np.uint8).reshape(-1, 8).T).tobytes()
+
+
+def lift(data: bytes) -> np.ndarray:
+    """Undo ``lay``."""
+    return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(8, -1).T).view("<u8").ravel()
 
 
 def ask(block: int, keys: np.ndarray, vals: np.ndarray, shards: int) -> pa.Table:
@@ -47,20 +63,23 @@ def ask(block: int, keys: np.ndarray, vals: np.ndarray, shards: int) -> pa.Table
     full = [s for s in range(shards) if cuts[s] < cuts[s + 1]]
     return pa.table({
         "block": pa.array([block] * len(full), pa.int64()), "shard": pa.array(full, pa.int64()),
-        "keys": pa.array([keys[cuts[s]:cuts[s + 1]].tobytes() for s in full], pa.binary()),
+        "keys": pa.array([lay(keys[cuts[s]:cuts[s + 1]]) for s in full], pa.binary()),
+        "count": pa.array([cuts[s + 1] - cuts[s] for s in full], pa.int64()),
         "vals": pa.array([shrink(vals[cuts[s]:cuts[s + 1]]) for s in full], pa.binary())})
 
 
 def answer(questions: DataFrame, rule: Callable[[np.ndarray, np.ndarray, np.ndarray], tuple],
-           with_keys: bool = True) -> DataFrame:
+           width: int = 1, with_keys: bool = True) -> DataFrame:
     """Let each shard answer all blocks; returns rows of the same form, with the keys answered if asked.
 
+    Questions have ``width`` values each, answers have one.
+
     ``rule(groups, starts, vals)`` gets the questions ordered by key: each one's key number, the first
     position of each key, and the values; it returns which questions to answer, and the answers.
     """
     def run(table: pa.Table) -> pa.Table:
-        keys = [np.frombuffer(x.as_py(), np.uint64) for x in table["keys"]]
-        vals = np.concatenate([stretch(x.as_py()).reshape(len(k), -1) for k, x in zip(keys, table["vals"])])
+        keys = [lift(x.as_py()) for x in table["keys"]]
+        vals = np.concatenate([stretch(x.as_py(), width * len(k)).reshape(len(k), width) for k, x in zip(keys, table["vals"])])
         ends, keys = np.cumsum([len(k) for k in keys]), np.concatenate(keys)
         order = np.argsort(keys, kind="stable")
         new = np.concatenate([[True], keys[order][1:] != keys[order][:-1]])
@@ -70,7 +89,8 @@ def answer(questions: DataFrame, rule: Callable[[np.ndarray, np.ndarray, np.ndar
         rows = [part[part >= 0] for part in np.split(back, ends[:-1])]
         asked = [k[b >= 0] for k, b in zip(np.split(keys, ends[:-1]), np.split(back, ends[:-1]))]
         return pa.table({"block": table["block"], "shard": table["shard"],
-                         "keys": pa.array([k.tobytes() if with_keys else b"" for k in asked], pa.binary()),
+                         "keys": pa.array([lay(k) if with_keys else b"" for k in asked], pa.binary()),
+                         "count": pa.array([len(k) for k in asked], pa.int64()),
                          "vals": pa.array([shrink(found[r]) for r in rows], pa.binary())})
 
     return questions.groupBy("shard").applyInArrow(run, QUESTIONS)
@@ -78,6 +98,6 @@ def answer(questions: DataFrame, rule: Callable[[np.ndarray, np.ndarray, np.ndar
 
 def read_answers(table: pa.Table) -> tuple[np.ndarray, np.ndarray]:
     """Keys in ascending order and their values, from the answers of all shards to one block."""
-    rows = sorted(zip(table["shard"].to_pylist(), table["keys"], table["vals"]), key=lambda r: r[0])
-    return (np.frombuffer(b"".join(keys.as_py() for _, keys, _ in rows), np.uint64),
-            np.concatenate([np.zeros(0, np.int64), *(stretch(vals.as_py()) for _, _, vals in rows)]))
+    rows = table.sort_by("shard").select(["keys", "count", "vals"]).to_pylist()
+    return (np.concatenate([np.zeros(0, np.uint64), *(lift(r["keys"]) for r in rows)]),
+            np.concatenate([np.zeros(0, np.int64), *(stretch(r["vals"], r["count"]) for r in rows)]))

@@ -10,7 +10,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tabwright.llm.blocks import QUESTIONS, answer, ask, in_blocks, read_answers, stretch
+from tabwright.llm.blocks import QUESTIONS, answer, ask, in_blocks, lift, read_answers, stretch
 from tabwright.llm.frames import small_batches
 from tabwright.llm.words import BASE, hash_words, split_words
 
@@ -98,8 +98,8 @@ def vocabulary_size(rows: DataFrame) -> tuple[int, int]:
             yield from ask(0, keys, counts, shards).to_batches()
 
     def count(table: pa.Table) -> pa.Table:
-        keys = np.unique(np.concatenate([np.frombuffer(k.as_py(), np.uint64) for k in table["keys"]]))
-        return pa.table({"distinct": [len(keys)], "tokens": [sum(int(stretch(v.as_py()).sum()) for v in table["vals"])]})
+        keys = np.unique(np.concatenate([lift(k.as_py()) for k in table["keys"]]))
+        return pa.table({"distinct": [len(keys)], "tokens": [sum(int(stretch(v.as_py(), n.as_py()).sum()) for v, n in zip(table["vals"], table["count"]))]})
 
     found = rows.where("learn").select("text").mapInArrow(distinct, QUESTIONS).groupBy("shard")
     total = found.applyInArrow(count, "distinct long, tokens long").agg(F.sum("distinct"), F.sum("tokens")).first()

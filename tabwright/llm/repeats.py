@@ -128,7 +128,7 @@ def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", win
 
     shared = answer(blocks.groupBy("block").applyInArrow(anchors, QUESTIONS), _in_several)
     grouped = blocks.groupBy("block")
-    repeated = answer(grouped.cogroup(shared.groupBy("block")).applyInArrow(windows, QUESTIONS), _earlier)
+    repeated = answer(grouped.cogroup(shared.groupBy("block")).applyInArrow(windows, QUESTIONS), _earlier, width=2)
     schema = T.StructType([*blocks.drop("block").schema, T.StructField("n_words", T.LongType()),
                            T.StructField("n_removed", T.LongType())])
     out = grouped.cogroup(repeated.groupBy("block")).applyInArrow(cut, schema)
