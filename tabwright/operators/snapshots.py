@@ -22,9 +22,19 @@ from tabwright.operators.dedupe import latest_per_key
 
 class SnapshotTable:
     def __init__(self, spark: SparkSession, root: str, key: str, time_col: str,
-                 version: int = 0):
+                 version: int | None = None):
+        """Open the table below ``root`` at its newest complete version, or at ``version``."""
         self.spark, self.root, self.key, self.time_col = spark, root.rstrip("/"), key, time_col
-        self.version = version
+        self.version = self._newest() if version is None else version
+
+    def _newest(self) -> int:
+        """Versions are numbered without gaps, and ``seen`` is the last part written of each."""
+        sc, version = self.spark.sparkContext, 0
+        path = sc._jvm.org.apache.hadoop.fs.Path
+        files = path(self.root).getFileSystem(sc._jsc.hadoopConfiguration())
+        while files.exists(path(f"{self._path(version + 1, 'seen')}/_SUCCESS")):
+            version += 1
+        return version
 
     def _path(self, version: int, part: str) -> str:
         return f"{self.root}/v{version:06d}/{part}"

@@ -148,20 +148,21 @@ def job_ad_hashed_counts(spark: SparkSession, base_dir: str, buckets: int = 20)
                      F.when(F.col("tokens").isNotNull(), F.size("tokens")).alias("n_tokens"))
 
 
-def job_ad_word_vectors(spark: SparkSession, base_dir: str, size: int = 30,
-                        min_count: int = 5) -> DataFrame:
-    """Mean Word2Vec embedding of each ad's description, rescaled to [0, 1] per dimension.
+#: Word embeddings are learned for this many buckets of hashed words, so that the driver's model has
+#: a bounded size and rare words count too; training is dealt to a fixed number of partitions.
+WORD_BUCKETS, WORD_PARTITIONS = 1 << 17, 8
+BUCKETED = (f"SELECT *, transform(%s, w -> string(pmod(xxhash64(w), {WORD_BUCKETS}))) AS _buckets "
+            "FROM __THIS__")
 
-    ``min_count`` bounds the vocabulary that the model keeps on the driver.
-    """
+
+def job_ad_word_vectors(spark: SparkSession, base_dir: str, size: int = 30) -> DataFrame:
+    """Mean Word2Vec embedding of each ad's description, rescaled to [0, 1] per dimension."""
     ads = read_table(spark, base_dir, "job_ads").select(
         "job_id", F.coalesce(description_tokens(), F.array().cast("array<string>")).alias("tokens"))
-    # Word2Vec trains in one partition unless told otherwise.
-    w2v = Word2Vec(vectorSize=size, minCount=min_count, seed=1, inputCol="tokens",
-                   outputCol="mean_vector",
-                   numPartitions=max(1, spark.sparkContext.defaultParallelism))
+    w2v = Word2Vec(vectorSize=size, minCount=0, seed=1, inputCol="_buckets",
+                   outputCol="mean_vector", numPartitions=WORD_PARTITIONS)
     scaler = MinMaxScaler(inputCol="mean_vector", outputCol="scaled")
-    model = Pipeline(stages=[w2v, scaler]).fit(ads)
+    model = Pipeline(stages=[SQLTransformer(statement=BUCKETED % "tokens"), w2v, scaler]).fit(ads)
     return model.transform(ads).select("job_id", vector_to_array("scaled").alias("vector"))
 
 
@@ -197,7 +198,7 @@ def job_ad_locations(spark: SparkSession, base_dir: str) -> DataFrame:
         v = F.get(parts, i)
         return F.when(v != "", v)
 
-    city = F.when(F.size(parts) >= 3, F.array_join(F.slice(parts, 3, 1 << 20), ", "))
+    city = F.when(F.size(parts) >= 3, F.array_join(F.slice(parts, F.lit(3), F.size(parts)), ", "))
     rows = ads.select(piece(0).alias("country"), piece(1).alias("state"),
                       F.when(city != "", city).alias("city"),
                       (F.trim("fraudulent") == "1").alias("_fraud"))
@@ -305,7 +306,7 @@ def fraud_text_pipeline(num_features: int = 1 << 14) -> Pipeline:
                          toLowercase=True, minTokenLength=1)
     stop = StopWordsRemover(inputCol="_raw", outputCol="_tokens")
     tf = HashingTF(inputCol="_tokens", outputCol="_tf", numFeatures=num_features)
-    idf = IDF(inputCol="_tf", outputCol="_tfidf", minDocFreq=2)
+    idf = IDF(inputCol="_tf", outputCol="_tfidf")
     assemble = VectorAssembler(inputCols=["_tfidf"] + FLAGS, outputCol="features")
     lr = LogisticRegression(maxIter=50, regParam=0.02, elasticNetParam=0.0, weightCol="weight")
     return Pipeline(stages=[tok, stop, tf, idf, assemble, lr])
@@ -340,18 +341,19 @@ def job_fraud_text_classifier(spark: SparkSession, base_dir: str) -> DataFrame:
                          p.alias("probability"), (p >= 0.5).cast("int").alias("prediction"))
 
 
-def _vectorizers(partitions: int, buckets: int = 20, w2v_size: int = 30):
+def _vectorizers(buckets: int = 20, w2v_size: int = 30):
     tok = RegexTokenizer(inputCol="text", outputCol="_raw", pattern=NON_WORD, gaps=True,
                          toLowercase=True, minTokenLength=1)
     stop = StopWordsRemover(inputCol="_raw", outputCol="_tokens")
     hashed = HashingTF(inputCol="_tokens", outputCol="features", numFeatures=buckets)
     tf = HashingTF(inputCol="_tokens", outputCol="_tf", numFeatures=buckets)
     idf = IDF(inputCol="_tf", outputCol="features")
-    w2v = Word2Vec(vectorSize=w2v_size, minCount=5, seed=1, inputCol="_tokens",
-                   outputCol="features", numPartitions=partitions)
+    bucketed = SQLTransformer(statement=BUCKETED % "_tokens")
+    w2v = Word2Vec(vectorSize=w2v_size, minCount=0, seed=1, inputCol="_buckets",
+                   outputCol="features", numPartitions=WORD_PARTITIONS)
     return {"hashed_tf": Pipeline(stages=[tok, stop, hashed]),
             "tf_idf": Pipeline(stages=[tok, stop, tf, idf]),
-            "word2vec": Pipeline(stages=[tok, stop, w2v])}
+            "word2vec": Pipeline(stages=[tok, stop, bucketed, w2v])}
 
 
 def _text_classifiers():
@@ -371,7 +373,7 @@ def text_model_comparison(spark: SparkSession, base_dir: str) -> DataFrame:
     """
     train, test = _text_split(spark, base_dir)
     jobs, cached = [], []
-    for vname, vpipe in _vectorizers(max(1, spark.sparkContext.defaultParallelism)).items():
+    for vname, vpipe in _vectorizers().items():
         vmodel = vpipe.fit(train)
         tr = vmodel.transform(train).select("label", "features").persist()
         te = vmodel.transform(test).select("label", "features").persist()

@@ -39,6 +39,13 @@ def complete_mixes(df: DataFrame) -> DataFrame:
     return df.na.drop(subset=ALL)
 
 
+def correlation(x, y):
+    """Pearson correlation over rows that have both values; NULL when either is constant."""
+    both = x.isNotNull() & y.isNotNull()
+    spread = F.stddev_pop(F.when(both, x)) * F.stddev_pop(F.when(both, y))
+    return F.try_divide(F.covar_pop(x, y), spread)
+
+
 def mix_moments(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per input: population skewness, and covariance and correlation with strength, one pass."""
     m = _mixes(spark, base_dir)
@@ -47,7 +54,7 @@ def mix_moments(spark: SparkSession, base_dir: str) -> DataFrame:
     for i, c in enumerate(INPUTS):
         x = F.col(c).cast("double")
         aggs += [F.skewness(x).alias(f"skewness_{i}"), F.covar_pop(x, y).alias(f"covar_pop_{i}"),
-                 F.covar_samp(x, y).alias(f"covar_samp_{i}"), F.corr(x, y).alias(f"corr_{i}")]
+                 F.covar_samp(x, y).alias(f"covar_samp_{i}"), correlation(x, y).alias(f"corr_{i}")]
     one = m.agg(*aggs)
     rows = [F.struct(F.lit(c).alias("column_name"),
                      *[F.col(f"{s}_{i}").alias(s) for s in
@@ -72,7 +79,7 @@ def mix_correlation_matrix(spark: SparkSession, base_dir: str) -> DataFrame:
     """
     m = complete_mixes(_mixes(spark, base_dir))
     pairs = [(a, b) for i, a in enumerate(ALL) for b in ALL[i + 1:]]
-    one = m.agg(*[F.corr(F.col(a).cast("double"), F.col(b).cast("double")).alias(f"{a}__{b}")
+    one = m.agg(*[correlation(F.col(a).cast("double"), F.col(b).cast("double")).alias(f"{a}__{b}")
                   for a, b in pairs],
                 *[F.stddev_pop(F.col(c).cast("double")).alias(f"sd__{c}") for c in ALL])
     cells = []

@@ -31,7 +31,6 @@ NUMERIC = ["price", "minimum_nights", "number_of_reviews", "reviews_per_month",
            "availability_365", "latitude", "longitude"]
 GROUP = "neighbourhood_group"
 FEATURES = NUMERIC + [GROUP]
-MAX_BINS = 128
 
 
 def labeled_listings(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -65,8 +64,9 @@ def _data(spark, base_dir):
         train_raw = rows.where(F.col("split") == "train")
         label, group = _indexers()
         fitted = Pipeline(stages=[label, group]).fit(train_raw)
-        train = fitted.transform(train_raw).persist()
-        test = fitted.transform(rows.where(F.col("split") == "test")).persist()
+        # Trees need a bin for each value of a nominal column; as a number, any count of groups works.
+        prepare = lambda df: fitted.transform(df).withMetadata(f"{GROUP}_idx", {}).persist()
+        train, test = prepare(train_raw), prepare(rows.where(F.col("split") == "test"))
         return train, test, fitted
     return reuse(spark, f"room-data:{base_dir}", build)
 
@@ -76,7 +76,7 @@ def room_type_classifier(spark: SparkSession, base_dir: str) -> DataFrame:
     train, test, fitted = _data(spark, base_dir)
     labels = fitted.stages[0].labels
     assemble = VectorAssembler(inputCols=NUMERIC + [f"{GROUP}_idx"], outputCol="features")
-    forest = RandomForestClassifier(numTrees=50, maxDepth=8, maxBins=MAX_BINS, seed=42)
+    forest = RandomForestClassifier(numTrees=50, maxDepth=8, seed=42)
     back = IndexToString(inputCol="prediction", outputCol="predicted", labels=labels)
     model = Pipeline(stages=[assemble, forest, back]).fit(train)
     out = model.transform(test)
@@ -93,7 +93,7 @@ def feature_ranking(train: DataFrame) -> list[tuple[str, float, float]]:
     chi = ChiSquareTest.test(grp, "grp", "label", flatten=True).collect()
     ranked = [(r["feature"], r["p_value"], r["statistic"]) for r in anova]
     ranked += [(GROUP, r["pValue"], r["statistic"]) for r in chi]
-    return sorted(ranked, key=lambda t: (t[1], -t[2], t[0]))
+    return sorted(ranked, key=lambda t: (-t[2], t[0]))
 
 
 def room_type_feature_sweep(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -127,8 +127,8 @@ def room_type_treatment_comparison(spark: SparkSession, base_dir: str) -> DataFr
     sets = {"raw": (train, test), "treated": (treat.transform(train), treat.transform(test))}
     assemble = VectorAssembler(inputCols=NUMERIC + [f"{GROUP}_idx"], outputCol="features")
     learners = {"logistic_regression": LogisticRegression(maxIter=100),
-                "decision_tree": DecisionTreeClassifier(maxBins=MAX_BINS, seed=42),
-                "random_forest": RandomForestClassifier(maxBins=MAX_BINS, seed=42),
+                "decision_tree": DecisionTreeClassifier(seed=42),
+                "random_forest": RandomForestClassifier(seed=42),
                 "naive_bayes": NaiveBayes()}
     jobs = []
     for tname, (tr, te) in sets.items():

@@ -252,3 +252,33 @@ def test_job_ad_locations_pieces(spark, tmp_path):
            for r in jobs.job_ad_locations(spark, str(folder)).collect()}
     assert got == {("US", "NY"): (3, 1, 2), ("US", None): (1, 0, 0), ("GB", "LND"): (1, 0, 1),
                    (None, None): (1, 1, 0)}
+
+
+def test_constant_columns_have_no_correlation(spark, tmp_path):
+    from tabwright.plans import mixes
+    fields = ", ".join(f"{c} {'int' if c == 'age' else 'double'}" for c in mixes.ALL)
+    rows = [tuple(28 if c == "age" else 5.0 if c == "water" else float(i * (k + 1) % 11) for k, c in enumerate(mixes.ALL)) for i in range(20)]
+    spark.createDataFrame([(i, *r) for i, r in enumerate(rows)], "mix_id long, " + fields).write.parquet(f"{tmp_path}/mixes.parquet")
+    corr = {r.column_name: r["corr"] for r in mixes.mix_moments(spark, str(tmp_path)).collect()}
+    assert {c for c, r in corr.items() if r is None} == {"age", "water"}
+    matrix = mixes.mix_correlation_matrix(spark, str(tmp_path)).collect()
+    assert all((r.r is None) == bool({r.col_a, r.col_b} & {"age", "water"}) for r in matrix)
+
+
+def test_sample_ignores_how_files_are_split(spark, sf001):
+    from tabwright.plans import trending
+    first = trending.trending_sample(spark, sf001).collect()
+    size = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "20000")
+    try:
+        assert sorted(map(str, trending.trending_sample(spark, sf001).collect())) == sorted(map(str, first))
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", size)
+
+
+def test_room_types_train_with_many_groups(spark):
+    from pyspark.ml.classification import DecisionTreeClassifier
+    from pyspark.ml.feature import StringIndexer, VectorAssembler
+    rows = spark.createDataFrame([(f"g{i % 200}", float(i % 2)) for i in range(800)], "g string, label double")
+    indexed = StringIndexer(inputCol="g", outputCol="i").fit(rows).transform(rows).withMetadata("i", {})
+    DecisionTreeClassifier().fit(VectorAssembler(inputCols=["i"], outputCol="features").transform(indexed))

@@ -96,3 +96,12 @@ def test_percent_rounds_half_up_exactly(spark):
     df = spark.createDataFrame(rows, "n long, total long")
     got = [r[0] for r in df.select(percent(F.col("n"), F.col("total"))).collect()]
     assert got == [0.13, 12.5, 33.33, 66.67, 0.0, 100.0]
+
+
+def test_reopened_snapshot_table_keeps_its_rows(spark, tmp_path):
+    from tabwright.operators.snapshots import SnapshotTable
+    rows = lambda *r: spark.createDataFrame(r, "k int, t int")
+    SnapshotTable(spark, str(tmp_path), "k", "t").apply(rows((1, 1), (2, 1)))
+    table = SnapshotTable(spark, str(tmp_path), "k", "t")
+    assert table.version == 1 and table.apply(rows((3, 2))) == 2
+    assert {r.k for r in SnapshotTable(spark, str(tmp_path), "k", "t").current().collect()} == {1, 2, 3}
