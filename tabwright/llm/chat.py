@@ -42,9 +42,10 @@ def reply_paths(messages: DataFrame, branches: int | None = None) -> DataFrame:
     while len(hops) < rounds and not state.where("up IS NOT NULL").isEmpty():
         hops.append(state.where("up IS NOT NULL").select("node", "up"))
         above = state.select(F.col("node").alias("up"), F.col("up").alias("next"), F.col("steps").alias("s"), F.col("total").alias("t"))
-        state = save(state.join(above, "up", "left").select(
-            "tree", "node", F.col("next").alias("up"), (F.col("steps") + F.coalesce("s", F.lit(0))).alias("steps"),
-            (F.col("total") + F.coalesce("t", F.lit(0.0))).alias("total")), "replies")
+        longer = state.join(above, "up").select(
+            "tree", "node", F.col("next").alias("up"), (F.col("steps") + F.col("s")).alias("steps"),
+            (F.col("total") + F.col("t")).alias("total"))
+        state = save(longer.union(state.where("up IS NULL")), "replies")
     inner = first.select(F.col("up").alias("node")).where("node IS NOT NULL")
     order = Window.partitionBy("tree").orderBy(F.desc(F.col("total") / F.col("steps")), "node")
     leaves = state.where("up IS NULL").join(inner, "node", "left_anti").withColumn("branch", F.row_number().over(order))
