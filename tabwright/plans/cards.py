@@ -174,6 +174,14 @@ def card_segmentation(spark: SparkSession, base_dir: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def card_cluster_centers(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The fitted center of each segment, one row per segment and named column."""
+    _, centers, _ = _segmentation(spark, base_dir)
+    columns = numeric_columns(_cards(spark, base_dir))
+    rows = [(k, c, float(v)) for k, center in enumerate(centers) for c, v in zip(columns, center)]
+    return spark.createDataFrame(rows, "cluster int, column_name string, center double")
+
+
 def card_cluster_profile(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per segment and numeric column: segment size and min, mean and max of raw values."""
     segments = card_segmentation(spark, base_dir).select("cust_id", "cluster")

@@ -92,6 +92,17 @@ def test_segmentation_is_a_converged_partition(spark, base):
     assert np.allclose([r["distance"] for r in rows], d[np.arange(len(cl)), cl], rtol=1e-6)
 
 
+def test_cluster_centers_are_the_means_of_their_members(spark, base):
+    got = {(r.cluster, r.column_name): r.center for r in cards.card_cluster_centers(spark, base).collect()}
+    rows = cards.card_features(spark, base).join(cards.card_segmentation(spark, base), "cust_id").select(
+        "cluster", vector_to_array("features").alias("x")).collect()
+    columns = cards.numeric_columns(read_table(spark, base, "card_accounts"))
+    assert len(got) == cards.SEGMENTS * len(columns)
+    for k in range(cards.SEGMENTS):
+        mean = np.mean([r.x for r in rows if r.cluster == k], axis=0)
+        assert np.allclose([got[k, c] for c in columns], mean, rtol=1e-6)
+
+
 def test_gaussian_mixture_sums(spark, base):
     rows = cards.card_gaussian_mixture(spark, base).collect()
     weights = {r["component"]: r["weight"] for r in rows}
