@@ -96,6 +96,11 @@ def answer(questions: DataFrame, rule: Callable[[np.ndarray, np.ndarray, np.ndar
     return questions.groupBy("shard").applyInArrow(run, QUESTIONS)
 
 
+def totals_by_key(groups: np.ndarray, starts: np.ndarray, vals: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """A rule for ``answer``: all blocks' counts of a key, summed."""
+    return np.ones(len(groups), bool), np.add.reduceat(vals[:, 0], starts)[groups]
+
+
 def read_answers(table: pa.Table) -> tuple[np.ndarray, np.ndarray]:
     """Keys in ascending order and their values, from the answers of all shards to one block."""
     rows = table.sort_by("shard").select(["keys", "count", "vals"]).to_pylist()

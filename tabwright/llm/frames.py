@@ -46,3 +46,15 @@ def small_batches(batches: Iterable[pa.RecordBatch], limit: int = 8 << 20) -> It
         rows = max(1, int(batch.num_rows * limit / max(batch.get_total_buffer_size(), limit)))
         for start in range(0, batch.num_rows, rows):
             yield batch.slice(start, rows)
+
+
+def even_batches(batches: Iterable[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
+    """Join and cut Arrow batches to about ``size`` bytes each; only the last may be much smaller."""
+    held, held_bytes = [], 0
+    for batch in small_batches(batches, size):
+        held, held_bytes = [*held, batch], held_bytes + batch.nbytes
+        if held_bytes >= size * 3 // 4:
+            yield pa.concat_batches(held)
+            held, held_bytes = [], 0
+    if held:
+        yield pa.concat_batches(held)

@@ -10,7 +10,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tabwright.llm.blocks import QUESTIONS, answer, ask, in_blocks, lift, read_answers, stretch
+from tabwright.llm.blocks import QUESTIONS, answer, ask, in_blocks, lift, read_answers, stretch, totals_by_key
 from tabwright.llm.frames import small_batches
 from tabwright.llm.words import BASE, hash_words, split_words
 
@@ -41,11 +41,6 @@ class Tokens:
         return np.bincount(of[self.learned], minlength=n)
 
 
-def _totals(groups, starts, vals):
-    """All blocks' counts summed."""
-    return np.ones(len(groups), bool), np.add.reduceat(vals[:, 0], starts)[groups]
-
-
 class Mixture:
     """Weights of pair, word and uniform estimates for each bucket of context frequency."""
 
@@ -125,7 +120,7 @@ def with_counts(rows: DataFrame, block_bytes: int, run: Callable[[Tokens, np.nda
         return run(own, pair[own.pair], word[own.context], word[own.word])
 
     grouped = blocks.groupBy("block")
-    answers = answer(grouped.applyInArrow(questions, QUESTIONS), _totals, with_keys=False)
+    answers = answer(grouped.applyInArrow(questions, QUESTIONS), totals_by_key, with_keys=False)
     return grouped.cogroup(answers.groupBy("block")).applyInArrow(told, schema)
 
 

@@ -12,8 +12,9 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tabwright.llm.frames import small_batches
-from tabwright.llm.words import Remembered, as_list
+from tabwright.llm.blocks import QUESTIONS, answer, ask, in_blocks, read_answers, totals_by_key
+from tabwright.llm.frames import even_batches
+from tabwright.llm.words import Remembered, as_list, hash_words
 
 WORDS = "word_bpe_49k.json"
 PIECES = "start long, length long, tokens binary, doc_tokens long, sequence_id long, offset long"
@@ -53,19 +54,89 @@ class WordEncoder:
         return [np.array(e.ids, np.int32) for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
 
+def document_terms(words: pa.DictionaryArray, owner: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Ascending hashes of all distinct words, and a row for each distinct word of each document, in order
+    of document and hash: the document, the hash's position and how often the word occurs in it."""
+    keys, place = np.unique(hash_words(words.dictionary), return_inverse=True)
+    rows, counts = np.unique(owner * max(1, len(keys)) + place[words.indices.to_numpy()], return_counts=True)
+    return keys, *np.divmod(rows, max(1, len(keys))), counts
+
+
+def split_texts(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """All words of all texts, and the number of each one's text."""
+    words = pc.utf8_split_whitespace(pc.fill_null(texts, ""))
+    return words.flatten(), pc.list_parent_indices(words).to_numpy().astype(np.int64)
+
+
+def _rarest(docs: int, doc: np.ndarray, order: np.ndarray, keys: np.ndarray, last: int) -> tuple[np.ndarray, np.ndarray]:
+    """The key of the lowest ``order`` in each document, and that order; 0 and ``last`` if it has none."""
+    low, best = np.full(docs, last), np.full(docs, np.iinfo(np.uint64).max)
+    np.minimum.at(low, doc, order)
+    first = order == low[doc]
+    np.minimum.at(best, doc[first], keys[first])
+    return np.where(low < last, best, np.uint64(0)), low
+
+
+def near_together(rows: DataFrame, shard_bytes: int, block_bytes: int = 8 << 20, k1: float = 1.2, b: float = 0.75) -> DataFrame:
+    """Deal documents so that those which share rare words are next to each other.
+
+    Adds ``weights``: the BM25 weight of each distinct word of a document in order of the words' hashes,
+    from document frequencies in the whole table, or 0 for a word of one document or of over half of them.
+
+    A document goes where its rarest word leads whose documents fill a few sequences (a 32nd of a
+    shard); if it has none, its most frequent rarer word decides. Words of more documents lead to several
+    places, so that no task gets all documents of a frequent word.
+    """
+    blocks, count = in_blocks(rows, block_bytes)
+    shards = max(1, count // 4)
+
+    def terms(table: pa.Table):
+        words, owner = split_texts(table["text"].combine_chunks())
+        return (*document_terms(words.dictionary_encode(), owner), np.bincount(owner, minlength=table.num_rows))
+
+    def questions(table: pa.Table) -> pa.Table:
+        keys, _, term, _, lengths = terms(table)
+        # The first three keys stand for all documents, words and bytes.
+        totals = [table.num_rows, lengths.sum(), pc.sum(pc.binary_length(table["text"])).as_py()]
+        return ask(table["block"][0].as_py(), np.concatenate([np.arange(3, dtype=np.uint64), keys]),
+                   np.concatenate([totals, np.bincount(term, minlength=len(keys))]), shards)
+
+    def weigh(table: pa.Table, answers: pa.Table) -> pa.Table:
+        keys, doc, term, counts, lengths = terms(table)
+        (docs, words, size), spread = np.split(read_answers(answers)[1], [3])
+        spread, key = spread[term], keys[term]
+        useful = (spread > 1) & (spread * 2 <= docs) & (key != hash_words(pa.array([""]))[0])
+        weights = np.log((docs - spread + 0.5) / (spread + 0.5)) * counts * (k1 + 1)
+        weights /= counts + k1 * (1 - b + b * lengths[doc] * docs / max(1, words))
+        data, at = np.where(useful, weights, 0).astype("<f4").tobytes(), 4 * np.searchsorted(doc, np.arange(len(lengths) + 1))
+        enough = max(2, shard_bytes * docs / max(1, size) / 32)
+        order = np.where(spread >= enough, spread, 2 * docs - spread)
+        doc, order, key = doc[useful], order[useful], key[useful]
+        first, low = _rarest(len(lengths), doc, order, key, 2 * docs)
+        other = key != first[doc]
+        second, _ = _rarest(len(lengths), doc[other], order[other], key[other], 2 * docs)
+        sharing = np.where(low == 2 * docs, docs, np.where(low > docs, 1, low))
+        return pa.table({"id": table["id"], "text": table["text"], "weights": pa.array([data[i:j] for i, j in zip(at, at[1:])], pa.binary()),
+                         "first": first.view(np.int64), "second": second.view(np.int64),
+                         "places": np.ceil(sharing / (4 * enough)).astype(np.int64)})
+
+    grouped = blocks.groupBy("block")
+    answers = answer(grouped.applyInArrow(questions, QUESTIONS), totals_by_key, with_keys=False)
+    kind = rows.schema["id"].dataType.simpleString()
+    led = grouped.cogroup(answers.groupBy("block")).applyInArrow(
+        weigh, f"id {kind}, text string, weights binary, first long, second long, places long")
+    led = led.withColumn("place", F.pmod(F.xxhash64("id", "text"), "places"))
+    return led.repartition("first", "place").sortWithinPartitions("first", "place", "second").select("id", "text", "weights")
+
+
 class Neighbours:
-    """A BM25 index over one shard's documents."""
-
-    def __init__(self, codes: np.ndarray, owner: np.ndarray, docs: int, k1: float = 1.2, b: float = 0.75):
-        terms, counts = np.unique(codes * docs + owner, return_counts=True)
-        term, self.doc = np.divmod(terms, docs) if len(terms) else (terms, terms)
-        lengths = np.bincount(owner, minlength=docs)
-        spread = np.bincount(term)
-        # Words of a single document match nothing, and those of over half of all documents weigh nothing.
-        useful = ((spread > 1) & (spread * 2 <= docs))[term] if len(terms) else terms > 0
-        term, self.doc, counts = term[useful], self.doc[useful], counts[useful]
-        weight = np.log((docs - spread + 0.5) / (spread + 0.5))[term]
-        self.weight = weight * counts * (k1 + 1) / (counts + k1 * (1 - b + b * lengths[self.doc] / max(1, lengths.mean())))
+    """An index over one shard's documents, from the weight of each distinct word in each of them."""
+
+    def __init__(self, term: np.ndarray, doc: np.ndarray, weight: np.ndarray, docs: int):
+        # Words of a single document match nothing here.
+        useful = (weight > 0) & (np.bincount(term[weight > 0], minlength=term.max(initial=-1) + 1) > 1)[term]
+        order = np.argsort(term[useful], kind="stable")
+        term, self.doc, self.weight = (x[useful][order] for x in (term, doc, weight))
         first = np.flatnonzero(np.concatenate([[True], term[1:] != term[:-1]])) if len(term) else term
         self.size = np.diff(np.append(first, len(term)))
         group = np.repeat(np.arange(len(first)), self.size)
@@ -120,32 +191,35 @@ def pack_documents(docs: DataFrame, tokenizer: str, key: str = "doc_id", text: s
     ``sequence_id`` and ``offset`` (the piece's place in its sequence).
 
     A document is its words' tokens by the tokenizer file ``tokenizer``, which must exist on every
-    executor, and then ``end_id``. Each shard of about ``shard_bytes`` of neighbouring rows has a BM25
-    index of its own, in which the document that opens a sequence finds unused neighbours to fill it.
-    Nothing is shuffled, and a task holds one shard at a time. Sequences are full; only a shard's last
-    tokens go to shorter ones, whose lengths are powers of two, so none needs padding.
+    executor, and then ``end_id``. Documents that share rare words are first brought together from the
+    whole table, see ``near_together``. The document that opens a sequence then finds its nearest unused
+    neighbours by BM25 among a shard of about ``shard_bytes`` of text. Similar documents that are led to
+    different shards, because their rarest words differ, don't meet. A task holds a few shards at a time.
+    Sequences are full; only a shard's last tokens go to shorter ones, whose lengths are powers of two,
+    so none needs padding.
 
     Null and empty texts consist of ``end_id``. Repeated rows and keys are packed each. Sequence numbers
     are unique, and depend on how the rows are partitioned; an empty table gives an empty result.
     """
     def run(batches):
         remembered, done = Remembered(WordEncoder(tokenizer).encode), TaskContext.get().partitionId() << 40
-        for batch in small_batches(batches, 4 * shard_bytes):
-            words = pc.utf8_split_whitespace(pc.fill_null(batch["text"], ""))
-            owner = pc.list_parent_indices(words).to_numpy()
-            tokens, sizes, coded = remembered(words.flatten(), owner, batch.num_rows)
+        for batch in even_batches(batches, 4 * shard_bytes):
+            words, owner = split_texts(batch["text"])
+            tokens, sizes, coded = remembered(words, owner, batch.num_rows)
             tokens = np.insert(tokens, np.cumsum(sizes), end_id).astype("<i4")
-            codes, sizes = coded.indices.to_numpy().astype(np.int64), sizes + 1
-            shards = -(-batch.get_total_buffer_size() // shard_bytes)
+            _, doc, term, _ = document_terms(coded, owner)
+            weight, sizes = np.frombuffer(b"".join(batch["weights"].to_pylist()), "<f4"), sizes + 1
+            shards = -(-batch["text"].nbytes // shard_bytes)
             bounds = np.searchsorted(np.cumsum(sizes), np.linspace(0, len(tokens), shards + 1)[1:-1]).tolist()
             for i, j in zip([0, *bounds], [*bounds, batch.num_rows]):
                 if i < j:
-                    a, b = np.searchsorted(owner, [i, j])
-                    yield shard(batch["id"].slice(i, j - i), tokens[sizes[:i].sum():], sizes[i:j], codes[a:b], owner[a:b] - i, done)
+                    a, b = np.searchsorted(doc, [i, j])
+                    near = Neighbours(term[a:b], doc[a:b] - i, weight[a:b], j - i)
+                    yield shard(batch["id"].slice(i, j - i), tokens[sizes[:i].sum():], sizes[i:j], near, done)
                     done += int(sizes[i:j].sum())
 
-    def shard(ids, tokens, sizes, codes, owner, sequences):
-        pieces = fill(sizes, Neighbours(codes, owner, len(sizes)), window)
+    def shard(ids, tokens, sizes, near, sequences):
+        pieces = fill(sizes, near, window)
         doc, start, length, sequence, offset = np.array(list(pieces)).T
         first = ((np.cumsum(sizes) - sizes)[doc] + start).tolist()
         cut = pa.array([tokens[i:i + n].tobytes() for i, n in zip(first, length.tolist())], pa.binary())
@@ -153,6 +227,6 @@ def pack_documents(docs: DataFrame, tokenizer: str, key: str = "doc_id", text: s
             [ids.take(pa.array(doc)), start, length, cut, sizes[doc], sequence + sequences, offset],
             ["id", "start", "length", "tokens", "doc_tokens", "sequence_id", "offset"])
 
-    rows = docs.select(F.col(f"`{key}`").alias("id"), F.col(f"`{text}`").alias("text"))
-    packed = rows.mapInArrow(run, f"id {rows.schema['id'].dataType.simpleString()}, {PIECES}")
+    rows = docs.select(F.col(f"`{key}`").alias("id"), F.coalesce(F.col(f"`{text}`"), F.lit("")).alias("text"))
+    packed = near_together(rows, shard_bytes).mapInArrow(run, f"id {rows.schema['id'].dataType.simpleString()}, {PIECES}")
     return packed.withColumnRenamed("id", key)

@@ -6,10 +6,12 @@ import random
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from tabwright.llm.chat import format_chats, read_chats
+from tabwright.llm.frames import even_batches
 from tabwright.llm.language import learn_languages
 from tabwright.llm.ngrams import score_texts
 from tabwright.llm.packing import WORDS, pack_documents
@@ -61,6 +63,22 @@ def test_packing_puts_similar_documents_together(spark):
     assert kinds.mean() < 2
 
 
+def test_packing_brings_similar_documents_together_from_all_partitions(spark):
+    rng = random.Random(6)
+    topics = [[f"t{t}w{k}" for k in range(30)] for t in range(40)]
+    texts = [" ".join(rng.choices(topics[i % 40], k=25) + ["and", "the"]) for i in range(1200)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(12)
+    pieces = pack_documents(docs, tokenizer(WORDS), window=512, shard_bytes=20_000).toPandas()
+    topic = pieces.assign(topic=pieces.doc_id % 40).groupby("sequence_id").topic
+    assert (topic.agg(lambda t: t.value_counts().iloc[0]).sum() / len(pieces)) > 0.8
+
+
+def test_shards_are_cut_by_the_size_of_their_own_rows():
+    batch = pa.RecordBatch.from_pydict({"text": ["x" * 1000] * 1000})
+    sizes = [b.nbytes for b in even_batches([batch, *[batch.slice(i, 10) for i in range(0, 1000, 10)]], 200_000)]
+    assert all(150_000 <= s <= 220_000 for s in sizes[:-1]) and sum(sizes) > 2_000_000
+
+
 def test_scores_and_counts(rows):
     learn = F.col("doc_id") % 4 != 0
     tokens = {r.doc_id: [w for w in "".join(c.lower() if c.isascii() else c for c in r.text or "").replace("\t", " ").replace("\n", " ")
