@@ -107,6 +107,16 @@ def test_repeats_equal_comparing_every_window(spark, texts):
             assert r.recipe == "r" and r.block == "b"
 
 
+def test_repeats_are_found_with_one_shuffle_partition(spark):
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "1")
+    try:
+        text = " ".join(f"w{i}" for i in range(60))
+        assert {r.doc_id: r.n_removed for r in remove_repeats(frame(spark, [(1, text), (2, text)])).collect()} == {1: 0, 2: 60}
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+
+
 def test_covers_hold_every_distance():
     for period, cover in COVERS.items():
         assert {(a - b) % period for a in cover for b in cover} == set(range(period))
