@@ -2,16 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tabwright.llm.blocks import QUESTIONS, answer, ask, in_blocks, lift, read_answers, stretch, totals_by_key
-from tabwright.llm.frames import small_batches
+from tabwright.llm.blocks import QUESTIONS, answer, ask, in_blocks, lay, lift, read_answers, stretch, totals_by_key
+from tabwright.llm.frames import save, small_batches
 from tabwright.llm.words import BASE, hash_words, split_words
 
 #: Stands for the end of a text, which is also what its first word follows.
@@ -33,8 +31,6 @@ class Tokens:
         before = np.empty_like(hashes)
         before[1:], before[:1] = hashes[:-1], END
         self.words, self.word = np.unique(hashes, return_inverse=True)
-        self.context = self.word[np.maximum(np.arange(len(hashes)) - 1, 0)]
-        self.context[:1] = np.searchsorted(self.words, END)
         self.pairs, self.pair = np.unique((before * np.uint64(BASE)) ^ (hashes + np.uint64(1)), return_inverse=True)
 
     def count(self, of: np.ndarray, n: int) -> np.ndarray:
@@ -101,9 +97,24 @@ def vocabulary_size(rows: DataFrame) -> tuple[int, int]:
     return total[0] or 0, total[1] or 0
 
 
-def with_counts(rows: DataFrame, block_bytes: int, run: Callable[[Tokens, np.ndarray, np.ndarray, np.ndarray], pa.Table],
-                schema: str) -> DataFrame:
-    """``run`` on every block's tokens, with how often each one's pair, context and word were learned."""
+class Counts:
+    """How often each token of a batch of texts, its context and the pair of both were learned."""
+
+    def __init__(self, batch: pa.RecordBatch):
+        self.sizes = batch["n_tokens"].to_numpy()
+        self.word, self.pair = self._read(batch["words"]), self._read(batch["pairs"])
+        ends = np.cumsum(self.sizes)
+        self.context = np.roll(self.word, 1)
+        # A text's first word follows the end of a text, which is also its last token.
+        self.context[ends - self.sizes] = self.word[ends - 1]
+
+    def _read(self, data: pa.Array) -> np.ndarray:
+        parts = [lift(x.ljust(8 * n, b"\0")) for x, n in zip(data.to_pylist(), self.sizes.tolist())]
+        return np.concatenate([np.zeros(0, np.uint64), *parts]).astype(np.int64)
+
+
+def with_counts(rows: DataFrame, block_bytes: int) -> DataFrame:
+    """Each text's number of tokens, and how often its words and pairs were learned, for ``Counts``."""
     blocks, count = in_blocks(rows, block_bytes)
     shards, pair_shards = max(1, count // 8), max(1, count * 3 // 8)
 
@@ -117,32 +128,40 @@ def with_counts(rows: DataFrame, block_bytes: int, run: Callable[[Tokens, np.nda
         own = Tokens(table)
         _, word = read_answers(answers.filter(pc.less(answers["shard"], shards)))
         _, pair = read_answers(answers.filter(pc.greater_equal(answers["shard"], shards)))
-        return run(own, pair[own.pair], word[own.context], word[own.word])
+        ends = np.cumsum(own.sizes).tolist()
+        # High bytes come last and are mostly zero.
+        short = lambda x: pa.array([lay(x[i:j]).rstrip(b"\0") for i, j in zip([0, *ends], ends)], pa.binary())
+        return pa.table({"id": own.docs["id"], "learn": own.docs["learn"], "n_tokens": own.sizes,
+                         "words": short(word[own.word]), "pairs": short(pair[own.pair])})
 
     grouped = blocks.groupBy("block")
     answers = answer(grouped.applyInArrow(questions, QUESTIONS), totals_by_key, with_keys=False)
-    return grouped.cogroup(answers.groupBy("block")).applyInArrow(told, schema)
-
-
-def tune(rows: DataFrame, block_bytes: int) -> np.ndarray:
-    """Weights from the tokens of ``rows``, each judged by the counts of all others."""
-    def classes(own: Tokens, *counts: np.ndarray) -> pa.Table:
-        pair, context, word = (x[own.learned] - 1 for x in counts)
-        scale = lambda p: np.where(p > 0, np.round(np.log2(np.maximum(p, 1e-300)) * 8), -9999).astype(np.int64)
-        seen = np.column_stack([bucket(context), scale(pair / np.maximum(context, 1)), scale(word)])
-        seen, times = np.unique(seen, axis=0, return_counts=True)
-        return pa.table({"b": seen[:, 0], "p": seen[:, 1], "w": seen[:, 2], "n": times})
-
-    seen = (with_counts(rows, block_bytes, classes, "b long, p long, w long, n long")
+    kind = rows.schema["id"].dataType.simpleString()
+    return grouped.cogroup(answers.groupBy("block")).applyInArrow(
+        told, f"id {kind}, learn boolean, n_tokens long, words binary, pairs binary")
+
+
+def tune(counted: DataFrame, tokens: int, distinct: int) -> np.ndarray:
+    """Weights from all tokens that were learned, each judged by the counts of all others."""
+    def classes(batches):
+        for batch in small_batches(batches):
+            own = Counts(batch)
+            pair, context, word = own.pair - 1, own.context - 1, own.word - 1
+            scale = lambda p: np.where(p > 0, np.round(np.log2(np.maximum(p, 1e-300)) * 8), -9999).astype(np.int64)
+            # One number for each class is much faster to sort than three.
+            code = (bucket(context) << 40) + (scale(pair / np.maximum(context, 1)) + 10_000 << 20) + scale(word) + 10_000
+            code, times = np.unique(code, return_counts=True)
+            yield pa.RecordBatch.from_pydict({"b": code >> 40, "p": (code >> 20 & 0xFFFFF) - 10_000, "w": (code & 0xFFFFF) - 10_000, "n": times})
+
+    seen = (counted.where("learn").select("n_tokens", "words", "pairs").mapInArrow(classes, "b long, p long, w long, n long")
             .groupBy("b", "p", "w").agg(F.sum("n").alias("n")).toPandas().to_numpy(float))
     seen[:, 1:3] = np.where(seen[:, 1:3] > -9999, 2.0 ** (seen[:, 1:3] / 8), 0.0)
-    tokens = seen[:, 3].sum()
     seen[:, 2] /= max(tokens - 1, 1)
-    return learn_weights(seen, int(tokens), vocabulary_size(rows)[0])
+    return learn_weights(seen, tokens, distinct)
 
 
 def score_texts(docs: DataFrame, learn: Column, key: str = "doc_id", text: str = "text",
-                block_bytes: int = 8 << 20, tuning: int = 10) -> DataFrame:
+                block_bytes: int = 8 << 20) -> DataFrame:
     """Score every text with a language model learned from the rows where ``learn`` is true.
 
     Returns a row per input row: ``key``, ``n_tokens``, ``n_known`` (tokens that occur in what was
@@ -152,8 +171,7 @@ def score_texts(docs: DataFrame, learn: Column, key: str = "doc_id", text: str =
     Words are compared without the case of A to Z, and each text ends with a token of its own. The model
     mixes relative frequencies of word pairs and of words with a uniform share. The mixture's weights
     depend on how often the context occurs and are learned by expectation-maximisation on held-out
-    counts: in one of ``tuning`` parts of the rows, each token is judged by the part's other tokens, its
-    own occurrence deleted. The counts themselves cover all rows that are learned from.
+    counts: each token that is learned from is judged by all others, its own occurrence deleted.
 
     Blocks of documents exchange counts of distinct words and pairs, so frequent words cost no more than
     others, and no table of counts visits the driver. A null or empty text is one token, its end. Without
@@ -163,16 +181,21 @@ def score_texts(docs: DataFrame, learn: Column, key: str = "doc_id", text: str =
     rows = docs.select(F.col(f"`{key}`").alias("id"), F.coalesce(F.col(f"`{text}`"), F.lit("")).alias("text"),
                        F.coalesce(learn, F.lit(False)).alias("learn"))
     distinct, tokens = vocabulary_size(rows)
-    part = rows.where(F.col("learn") & (F.pmod(F.xxhash64("id", F.lit("tune")), F.lit(tuning)) == 0))
-    model = Mixture(tune(part, block_bytes), tokens, distinct)
-
-    def score(own: Tokens, pair: np.ndarray, context: np.ndarray, word: np.ndarray) -> pa.Table:
-        per_text = lambda x: np.bincount(own.owner, x, minlength=len(own.sizes))
-        return pa.table({"id": own.docs["id"], "n_tokens": own.sizes, "n_known": per_text(word > 0).astype(np.int64),
-                         "base_score": per_text(np.log10((word + 1) / (tokens + distinct + 1))),
-                         "score": per_text(model.log10(pair, context, word))})
+    counted = save(with_counts(rows, block_bytes), "counts")
+    model = Mixture(tune(counted, tokens, distinct), tokens, distinct)
+
+    def score(batches):
+        for batch in small_batches(batches):
+            own = Counts(batch)
+            owner = np.repeat(np.arange(len(own.sizes)), own.sizes)
+            per_text = lambda x: np.bincount(owner, x, minlength=len(own.sizes))
+            yield pa.RecordBatch.from_arrays(
+                [batch["id"], batch["n_tokens"], pa.array(per_text(own.word > 0).astype(np.int64)),
+                 pa.array(per_text(np.log10((own.word + 1) / (tokens + distinct + 1)))),
+                 pa.array(per_text(model.log10(own.pair, own.context, own.word)))],
+                ["id", "n_tokens", "n_known", "base_score", "score"])
 
     kind = rows.schema["id"].dataType.simpleString()
-    scored = with_counts(rows, block_bytes, score, f"id {kind}, n_tokens long, n_known long, base_score double, score double")
+    scored = counted.mapInArrow(score, f"id {kind}, n_tokens long, n_known long, base_score double, score double")
     return scored.select(F.col("id").alias(key), "n_tokens", "n_known", F.lit(tokens).cast("long").alias("train_tokens"),
                          "base_score", "score")
