@@ -49,10 +49,12 @@ def _grid(est: Estimator, grid: dict[str, list], inner: Estimator | None = None)
 
 
 def classifier_candidates(n_features: int, n_classes: int, features: str = "features",
-                          label: str = "label", max_categories: int = 2) -> list[Candidate]:
-    """The classifier registry with the default grids; tree bins cover every category."""
+                          label: str = "label") -> list[Candidate]:
+    """The classifier registry with the default grids.
+
+    Features must not be marked as nominal: trees would need a bin for each of their values, which
+    rules out settings of the grid."""
     common = {"featuresCol": features, "labelCol": label}
-    bins = [b for b in (10, 20, 40, 80, 100) if b >= max_categories] or [max(max_categories, 32)]
     return [
         Candidate("logistic_regression", lambda: LogisticRegression(**common),
                   {"maxIter": [10, 15, 20]}),
@@ -67,28 +69,26 @@ def classifier_candidates(n_features: int, n_classes: int, features: str = "feat
             layers=[n_features, n_features + 1, n_features, n_classes], maxIter=100,
             blockSize=128, seed=1234, **common)),
         Candidate("decision_tree", lambda: DecisionTreeClassifier(seed=SEED, **common),
-                  {"maxBins": bins}),
+                  {"maxBins": [10, 20, 40, 80, 100]}),
         Candidate("random_forest", lambda: RandomForestClassifier(
-            seed=SEED, maxBins=max(32, max_categories), **common), {"maxDepth": [2, 5, 10]}),
-        Candidate("gbt", lambda: GBTClassifier(seed=SEED, maxBins=max(32, max_categories),
-                                               **common),
+            seed=SEED, **common), {"maxDepth": [2, 5, 10]}),
+        Candidate("gbt", lambda: GBTClassifier(seed=SEED, **common),
                   {"maxIter": [10, 15, 50]}, binary_only=True),
     ]
 
 
-def regressor_candidates(features: str = "features", label: str = "label",
-                         max_categories: int = 2) -> list[Candidate]:
+def regressor_candidates(features: str = "features", label: str = "label") -> list[Candidate]:
     """The regressor registry with the default grids."""
     common = {"featuresCol": features, "labelCol": label}
     return [
         Candidate("linear_regression", lambda: LinearRegression(**common),
                   {"regParam": [0.1, 0.01], "maxIter": [10, 15]}),
         Candidate("decision_tree", lambda: DecisionTreeRegressor(seed=SEED, **common),
-                  {"maxBins": [b for b in (10, 20, 40) if b >= max_categories] or [32]}),
+                  {"maxBins": [10, 20, 40]}),
         Candidate("random_forest", lambda: RandomForestRegressor(seed=SEED, **common),
                   {"numTrees": [5, 20]}),
         Candidate("gbt", lambda: GBTRegressor(seed=SEED, **common),
-                  {"maxBins": [b for b in (10, 20) if b >= max_categories] or [32],
+                  {"maxBins": [10, 20],
                    "maxIter": [10, 15]}),
     ]
 

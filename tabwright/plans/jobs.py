@@ -212,24 +212,23 @@ def job_ad_locations(spark: SparkSession, base_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- fraud classifiers
 
 def fraud_training_data(spark: SparkSession, base_dir: str):
-    """(train, test, fitted preparation, category bound) on prepared features; cached."""
+    """(train, test, fitted preparation) on prepared features; cached."""
     def build():
         ads = reg.with_folds(labeled_ads(spark, base_dir), "job_id")
         ads = ads.withColumn("label", F.col("label").cast("double")).withColumn("split", split_of())
         train_raw = ads.where(F.col("split") == "train")
         prep = fraud_feature_pipeline().fit(train_raw)
         cols = ["job_id", "label", "fold", "features"]
-        train = prep.transform(train_raw).select(*cols).persist()
-        test = prep.transform(ads.where(F.col("split") == "test")).select(*cols).persist()
-        max_cat = max(len(l) + 1 for l in prep.stages[1].labelsArray)
-        return train, test, prep, max_cat
+        # Trees need a bin for each value of a nominal feature; as a number, any count of values works.
+        prepare = lambda df: prep.transform(df).select(*cols).withMetadata("features", {}).persist()
+        return prepare(train_raw), prepare(ads.where(F.col("split") == "test")), prep
     return reuse(spark, f"fraud-data:{base_dir}", build)
 
 
 def _fraud_leaderboard(spark: SparkSession, base_dir: str):
     def build():
-        train, test, prep, max_cat = fraud_training_data(spark, base_dir)
-        cands = reg.classifier_candidates(len(FEATURE_NAMES), 2, max_categories=max_cat)
+        train, test, prep = fraud_training_data(spark, base_dir)
+        cands = reg.classifier_candidates(len(FEATURE_NAMES), 2)
         rows, fitted = reg.classifier_leaderboard(train, test, cands, n_classes=2)
         log_runs(spark, work_path(spark, RUN_LOG, fresh=False), "fraud_classifier",
                  [Run(r["classifier"], reg.SEED, "70/30 by job_id", r["param_map"],
@@ -284,7 +283,7 @@ def fraud_model_explain(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def fraud_training_history(spark: SparkSession, base_dir: str) -> DataFrame:
     """Objective per iteration of logistic regression (20 iterations at most, regParam 0.01)."""
-    train, _, _, _ = fraud_training_data(spark, base_dir)
+    train, _, _ = fraud_training_data(spark, base_dir)
     model = LogisticRegression(maxIter=20, regParam=0.01).fit(train)
     hist = model.summary.objectiveHistory
     total = model.summary.totalIterations

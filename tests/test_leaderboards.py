@@ -31,13 +31,26 @@ def test_feature_prep_indexes_every_categorical_column(spark, base):
 
 
 def test_preparation_is_fitted_on_training_rows_only(spark, base):
-    _, _, prep, _ = jobs.fraud_training_data(spark, base)
+    _, _, prep = jobs.fraud_training_data(spark, base)
     train = jobs.labeled_ads(spark, base).where(jobs.split_of() == "train")
     for col, labels in zip(jobs.CATEGORICAL, prep.stages[1].labelsArray):
         seen = {r[0] for r in train.select(col).where(F.col(col).isNotNull()).distinct().collect()}
         assert set(labels) == seen
 
 
+def test_trees_try_every_number_of_bins_whatever_the_categories(spark, base, tmp_path):
+    from pyspark.ml.evaluation import BinaryClassificationEvaluator
+    from tabwright.learning import models
+    tree = next(c for c in models.classifier_candidates(len(jobs.FEATURE_NAMES), 2) if c.name == "decision_tree")
+    assert tree.grid == {"maxBins": [10, 20, 40, 80, 100]}
+    many = (F.col("job_id") % 120).cast("string")
+    ads = spark.read.parquet(os.path.join(base, "job_ads.parquet")).withColumn(jobs.CATEGORICAL[0], many)
+    ads.write.parquet(str(tmp_path / "job_ads.parquet"))
+    train, _, prep = jobs.fraud_training_data(spark, str(tmp_path))
+    assert max(len(labels) for labels in prep.stages[1].labelsArray) > 100
+    models.tune(tree, train, BinaryClassificationEvaluator())
+
+
 def test_fraud_leaderboard_and_explanations(spark, base):
     board = {r["classifier"]: r for r in jobs.fraud_classifier_leaderboard(spark, base).collect()}
     assert len(board) == 8
