@@ -11,13 +11,13 @@ from pyspark.sql import functions as F
 from tabwright.session import work_path
 
 
-def save(df: DataFrame, name: str) -> DataFrame:
+def save(df: DataFrame, name: str, codec: str | None = None) -> DataFrame:
     """Write ``df`` once to the cluster's shared work folder and read it back.
 
     Later steps then neither recompute it nor depend on the executors that made it.
     """
     path = work_path(df.sparkSession, name)
-    df.write.parquet(path)
+    df.write.parquet(path, compression=codec)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

@@ -7,11 +7,13 @@ folder with the tokenizers' files, on the driver and on executors.
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tabwright.llm.centroids import centroid_clusters
 from tabwright.llm.chat import format_chats, read_chats
 from tabwright.llm.exact_dedup import exact_copies
 from tabwright.llm.frames import save
@@ -21,8 +23,11 @@ from tabwright.llm.packing import WORDS, pack_documents
 from tabwright.llm.pieces import PIECES, decode_pieces, encode_pieces
 from tabwright.llm.quality import features, learn_quality
 from tabwright.llm.repeats import remove_repeats
+from tabwright.llm.runs import collapse_runs
 from tabwright.llm.simhash import simhash_groups
 from tabwright.llm.vectors import vector_groups
+from tabwright.llm.warc import read_warc, write_warc
+from tabwright.session import work_path
 from tabwright.sources import read_table
 
 
@@ -35,6 +40,11 @@ def held_out(folds: int, fold: int) -> Column:
     return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % folds == fold, F.lit(False))
 
 
+def spaced(text: Column) -> Column:
+    """The words of a text, joined by one space."""
+    return F.trim(F.regexp_replace(text, r"[\x20\x09-\x0D]+", " "))
+
+
 def document_quality(spark: SparkSession, base_dir: str) -> DataFrame:
     """Quality score of every document, learned from the labelled ones that aren't held out."""
     docs = read_table(spark, base_dir, "documents")
@@ -107,11 +117,22 @@ def packed_documents(spark: SparkSession, base_dir: str) -> DataFrame:
     return pieces.select("doc_id", "start", "length", F.crc32("tokens").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
 
 
+def run_digests(docs: DataFrame) -> DataFrame:
+    """Per document its number of runs, the longest one, and digests of all runs and of the collapsed text."""
+    found = collapse_runs(docs)
+    longest = F.array_sort("runs", lambda a, b: F.when(a["length"] != b["length"], b["length"] - a["length"])
+                           .when(a["start"] != b["start"], a["start"] - b["start"]).otherwise(a["period"] - b["period"]).cast("int"))
+    listed = F.transform("runs", lambda r: F.concat(F.concat_ws(",", r["start"], r["length"], r["period"]), F.lit("\n")))
+    return found.withColumn("longest", F.get(longest, F.lit(0))).select(
+        "doc_id", F.size("runs").cast("long").alias("n_runs"), "longest.*",
+        F.floor(1000 * F.col("longest.length") / F.col("longest.period")).alias("exponent_milli"),
+        F.sha2(F.array_join(listed, ""), 256).alias("runs_sha256"), F.sha2(spaced(F.col("text")), 256).alias("collapsed_sha256"))
+
+
 def repeated_passages(spark: SparkSession, base_dir: str) -> DataFrame:
     """Words that each document loses to earlier documents' passages of 50 words, and what is left."""
     docs = read_table(spark, base_dir, "documents").select("doc_id", "text")
-    words = F.trim(F.regexp_replace("text", r"[\x20\x09-\x0D]+", " "))
-    return remove_repeats(docs).select("doc_id", "n_words", "n_removed", F.sha2(words, 256).alias("kept_sha256"))
+    return remove_repeats(docs).select("doc_id", "n_words", "n_removed", F.sha2(spaced(F.col("text")), 256).alias("kept_sha256"))
 
 
 def near_document_copies(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -124,3 +145,31 @@ def document_languages(spark: SparkSession, base_dir: str) -> DataFrame:
     docs = read_table(spark, base_dir, "documents").withColumn("held_out", held_out(3, 1))
     found = learn_languages(docs.where("NOT held_out")).column(F.col("text"))
     return docs.select("doc_id", "held_out", found.alias("found")).select("doc_id", "held_out", "found.*")
+
+
+def archived_pages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Write all pages to web archives, read them back, and tell which pages repeat another one's payload."""
+    pages, path = read_table(spark, base_dir, "pages"), work_path(spark, "archives")
+    write_warc(pages, path)
+    number = lambda c: F.regexp_extract(c, r"(-?\d*)$", 1).try_cast(pages.schema["page_id"].dataType)
+    found = save(read_warc(spark, path).select(
+        number("record_id").alias("page_id"), F.col("type").alias("record_type"), number("refers_to").alias("refers_to"),
+        F.octet_length("payload").cast("long").alias("bytes"), F.sha1("payload").alias("digest")), "records")
+    responses = found.where("record_type = 'response'").select(
+        F.col("page_id").alias("refers_to"), F.col("bytes").alias("payload_bytes"), F.col("digest").alias("payload_digest")).distinct()
+    revisits = found.where("record_type = 'revisit'").join(responses, "refers_to", "left")
+    columns = ["page_id", "payload_bytes", "payload_digest", "record_type", "refers_to"]
+    own = found.where("record_type = 'response'").withColumnsRenamed({"bytes": "payload_bytes", "digest": "payload_digest"})
+    return own.select(columns).union(revisits.select(columns))
+
+
+def clustered_vectors(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every embedding's cluster of eight and its distance, with each cluster's total and final centroid."""
+    found, centroids = centroid_clusters(read_table(spark, base_dir, "embeddings"))
+    digests = [hashlib.sha256(",".join(map(str, c)).encode()).hexdigest() for c in centroids.tolist()]
+    found = save(found, "clusters")
+    totals = found.groupBy("cluster").agg(F.sum("distance").alias("cluster_inertia"))
+    totals = totals.join(spark.createDataFrame(list(enumerate(digests)), "cluster int, centroid_sha256 string"), "cluster")
+    whole = F.sum("cluster_inertia").over(Window.partitionBy(F.lit(0)))
+    return found.join(F.broadcast(totals.withColumn("inertia", whole)), "cluster").select(
+        "vec_id", "cluster", "distance", "cluster_inertia", "inertia", "centroid_sha256")
