@@ -16,10 +16,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def _centers_literal(centers: Sequence[Sequence[float]]) -> Column:
-    return F.array(*[F.array(*[F.lit(float(v)) for v in c]) for c in centers])
-
-
 def squared_distance(x: Column, center: Column) -> Column:
     """Squared Euclidean distance between two equal-length double arrays."""
     return F.aggregate(F.zip_with(x, center, lambda a, b: (a - b) * (a - b)), F.lit(0.0),
@@ -144,6 +140,19 @@ def fit_gaussian_mixture(features: DataFrame, k: int, seed: int = 10, max_iter:
                            tol=0.01).fit(features)
 
 
+def mixture_components(model, names: Sequence[str]) -> DataFrame:
+    """A fitted mixture as rows: per component and ordered pair of features, the component's weight,
+    the two means and their covariance. ``names`` are the features in the order of the vector."""
+    rows = []
+    for i, (weight, part) in enumerate(zip(model.weights, model.gaussiansDF.collect())):
+        mean, cov = part["mean"].toArray(), part["cov"].toArray()
+        rows += [(i, a, b, float(weight), float(mean[x]), float(mean[y]), float(cov[x, y]))
+                 for x, a in enumerate(names) for y, b in enumerate(names)]
+    return model.gaussiansDF.sparkSession.createDataFrame(
+        rows, "component int, feature_a string, feature_b string, weight double, mean_a double, "
+              "mean_b double, covariance double")
+
+
 def likelihood_sweep(features: DataFrame, ks: Sequence[int], seed: int = 10, max_iter: int = 10,
                      threads: int = 8, col: str = "features") -> list[dict]:
     def one(k):

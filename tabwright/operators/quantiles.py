@@ -5,22 +5,23 @@ ceil(p * n) among the column's sorted non-NULL values:
 
 1. One aggregate gives n and two sketch quantiles per p, at p - 2e and p + 2e, where e is the
    sketch's rank error. The target rank lies between them.
-2. One more aggregate counts, per (column, p), the values below the band and the values inside
-   it, grouped by value. Values outside the band collapse to two keys that are combined map-side.
-3. A running sum over the band's distinct values picks the exact value.
-
-The band holds about 4e * n values, so the final window is small; a band that misses the target
-rank (possible only for tiny inputs) is widened to the whole column and recomputed.
+2. A histogram of that band, with the values below and above it as two more bins, tells which bin
+   holds the target. Bins are counted map-side, so no task sees more than one row per bin and task.
+3. That bin is split again, until it holds a single value. A band that misses the target is
+   widened the same way, to the side where it lies.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Callable, Sequence
+from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+#: Bins that a band is split into each time.
+BINS = 1024
 _INF = float("inf")
 
 
@@ -42,7 +43,6 @@ def exact_percentiles(df: DataFrame, columns: Sequence[str], probs: Sequence[flo
     ``extra`` names further aggregates of each column's values (for example skewness) that
     ride along in the first pass; their results land in ``extra_out[column][name]``.
     """
-    spark = df.sparkSession
     values = long_values(df, columns)
     eps = 1.0 / accuracy
     lows = [max(0.0, p - 2 * eps) for p in probs]
@@ -56,44 +56,59 @@ def exact_percentiles(df: DataFrame, columns: Sequence[str], probs: Sequence[flo
     if extra_out is not None:
         for row in stats:
             extra_out[row["column_name"]] = {name: row[f"x_{name}"] for name in extra}
-    bounds = []
-    for row in stats:
-        for j, p in enumerate(probs):
-            rank = max(1, math.ceil(p * row["n"]))
-            bounds.append((row["column_name"], float(p), rank, float(row["lo"][j]),
-                           float(row["hi"][j])))
     result: dict[tuple[str, float], float | None] = {(c, float(p)): None
                                                      for c in columns for p in probs}
-    while bounds:
-        found = _select_in_band(spark, values, bounds)
-        retry = []
-        for b in bounds:
-            v = found.get((b[0], b[1]))
-            if v is None:
-                retry.append((b[0], b[1], b[2], -_INF, _INF))
-            else:
-                result[(b[0], b[1])] = v
-        if any(b[3] == -_INF and b[4] == _INF for b in bounds):
-            break
-        bounds = retry
+    ranks = {(row["column_name"], float(p)): max(1, math.ceil(Fraction(str(p)) * row["n"]))
+             for row in stats for p in probs}
+    bands = [(row["column_name"], float(p), row["lo"][j], row["hi"][j])
+             for row in stats for j, p in enumerate(probs)]
+    while bands:
+        picked = _bins_with_rank(values, bands, ranks)
+        result |= {key: low for key, (low, high) in picked.items() if low == high}
+        bands = [(*key, low, high) for key, (low, high) in picked.items() if low != high]
     return result
 
 
-def _select_in_band(spark, values: DataFrame, bounds) -> dict[tuple[str, float], float]:
-    bdf = spark.createDataFrame(bounds, "column_name string, p double, rank long, lo double, "
-                                        "hi double")
-    v = F.col("value")
-    bucket = (F.when(v < F.col("lo"), F.lit(-_INF)).when(v > F.col("hi"), F.lit(_INF))
-              .otherwise(v))
-    # The bounds table has one row per (column, p): its size is fixed by the request.
-    hist = (values.join(F.broadcast(bdf), "column_name")
-            .groupBy("column_name", "p", "rank", bucket.alias("bucket")).count())
-    w = Window.partitionBy("column_name", "p").orderBy("bucket")
-    picked = (hist.withColumn("cum", F.sum("count").over(w))
-              .where((F.col("cum") >= F.col("rank")) & (F.col("cum") - F.col("count") < F.col("rank")))
-              .where(~F.col("bucket").isin(-_INF, _INF))
-              .select("column_name", "p", "bucket").collect())
-    return {(r["column_name"], r["p"]): r["bucket"] for r in picked}
+def _bins_with_rank(values: DataFrame, bands, ranks) -> dict[tuple[str, float], tuple[float, float]]:
+    """Per (column, p): the smallest and largest value of the bin that holds its rank.
+
+    Bins split the band evenly; its ends are values of the column, so every bin is narrower.
+    """
+    v, low, high = F.col("value"), F.col("lo"), F.col("hi")
+    part = F.coalesce(F.try_divide(v / 4 - low / 4, high / 4 - low / 4), F.when(v > low, 1.0).otherwise(0.0))
+    bucket = (F.when(v == -_INF, -2).when(v < low, -1).when(v == _INF, BINS + 1).when(v > high, BINS)
+              .otherwise(F.least(F.floor(part * BINS), F.lit(BINS - 1)).cast("int")))
+    # The table of bands has one row per (column, p): its size is fixed by the request.
+    table = values.sparkSession.createDataFrame(bands, "column_name string, p double, lo double, hi double")
+    rows = (values.join(F.broadcast(table), "column_name").groupBy("column_name", "p", bucket.alias("bucket"))
+            .agg(F.count(F.lit(1)).alias("n"), F.min("value").alias("low"), F.max("value").alias("high")).collect())
+    picked, seen = {}, {}
+    for r in sorted(rows, key=lambda r: r["bucket"]):
+        key = (r["column_name"], r["p"])
+        seen[key] = seen.get(key, 0) + r["n"]
+        if key not in picked and seen[key] >= ranks[key]:
+            picked[key] = (r["low"], r["high"])
+    return picked
+
+
+def score_in_parts(df: DataFrame, columns: Sequence[str], parts: int = 5) -> dict[str, Column]:
+    """Per column an expression for its score from 1 to ``parts``; NULL where the value is.
+
+    A score is ``parts`` times the share of values that are equal or smaller, rounded up, so equal
+    values score alike. Only the exact values where the score steps up are looked for; rows are
+    neither sorted nor numbered.
+    """
+    steps = range(1, parts)
+    at = exact_percentiles(df, columns, [s / parts for s in steps])
+    known = [(c, s, at[c, s / parts]) for c in columns for s in steps if at[c, s / parts] is not None]
+    counts = df.agg(*[F.count(c).alias(f"n_{c}") for c in columns],
+                    *[F.count_if(F.col(c) <= v).alias(f"{c}_{s}") for c, s, v in known]).first()
+    scores = {c: F.when(F.col(c).isNotNull(), F.lit(1)) for c in columns}
+    for c, s, v in known:
+        # The step's own value scores higher already if more than its share of values reach it.
+        above = F.col(c) >= v if counts[f"{c}_{s}"] * parts > s * counts[f"n_{c}"] else F.col(c) > v
+        scores[c] = scores[c] + above.cast("int")
+    return scores
 
 
 def grouped_lower_quantile(df: DataFrame, groups: Sequence[str], value: str, p: float,

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabwright.learning.clustering import (assign, cost_sweep, elbow, fit_gaussian_mixture,
-                                           fit_kmeans, likelihood_sweep, silhouette)
+                                           fit_kmeans, likelihood_sweep, mixture_components, silhouette)
 from tabwright.learning.prep import fit_mean_fill, fit_minmax, fit_skew_correction, fit_winsorize, q
 from tabwright.operators.profile import describe_numeric, missing_profile, numeric_columns
 from tabwright.plans._shared import reuse
@@ -257,6 +257,12 @@ def card_gaussian_mixture(spark: SparkSession, base_dir: str, k: int = 5) -> Dat
         "cust_id", "component", "probability", "weight", "size")
 
 
+def card_mixture_components(spark: SparkSession, base_dir: str) -> DataFrame:
+    """What sets each soft segment apart: weight, means and covariances of the mixture's components."""
+    feats = card_features(spark, base_dir, GMM_FEATURES)
+    return mixture_components(fit_gaussian_mixture(feats, 5, seed=10, max_iter=10), GMM_FEATURES)
+
+
 def gmm_likelihood_sweep(spark: SparkSession, base_dir: str) -> DataFrame:
     """Log likelihood of mixtures with k = 2..49 components on the three GMM features."""
     feats = card_features(spark, base_dir, GMM_FEATURES).persist()

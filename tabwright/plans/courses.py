@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tabwright.operators.fuzzy import near_words
 from tabwright.operators.ranking import top_k
 from tabwright.sources import read_table
 
@@ -210,3 +211,19 @@ SELECT term_code, subject_code, count(*) AS sections,
     f"END AS {c.replace('_count', '_share')}" for c in LETTER_COUNTS) + """
 FROM sections GROUP BY term_code, subject_code
 """
+
+
+def repaired_names(typed: DataFrame, catalogue: DataFrame) -> DataFrame:
+    """Each distinct ``typed`` name with its number of rows and the nearest name of the catalogue.
+
+    ``typed`` and ``catalogue`` have one column each. Names that are in the catalogue match themselves
+    and needn't be compared; the others match at fewer than five edits, ties to the smaller name.
+    """
+    names = catalogue.toDF("match").distinct()
+    counts = typed.toDF("typed").groupBy("typed").agg(F.count(F.lit(1)).alias("sections"))
+    unknown = counts.join(names, F.col("typed") == F.col("match"), "left_anti").select("typed")
+    nearest = near_words(unknown, names, 5).groupBy("typed").agg(F.min(F.struct("distance", "match")).alias("nearest"))
+    known = F.col("nearest").isNull() & F.col("match").isNotNull()
+    return (counts.join(names, F.col("typed") == F.col("match"), "left").join(nearest, "typed", "left")
+            .select("typed", "sections", F.coalesce("nearest.match", "match").alias("match"),
+                    F.when(known, 0).otherwise(F.col("nearest.distance")).cast("int").alias("distance")))

@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 from pyspark.ml.feature import SQLTransformer
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tabwright.functions.parsing import text_to_double
 from tabwright.learning import patterns
 from tabwright.operators.profile import drop_impact, missing_profile
+from tabwright.operators.similar_sets import similar_sets
 from tabwright.sources import read_table
 
 COLUMNS = ["url", "name", "online_order", "book_table", "rate", "votes", "phone", "location",
@@ -224,3 +225,84 @@ SELECT listed_in_city, cuisine, count(*) AS entries, count(DISTINCT url) AS rest
        count(*) FILTER (WHERE is_new) AS new_entries
 FROM e GROUP BY listed_in_city, cuisine
 """
+
+
+def listed(c: str):
+    """The pieces of a comma-separated list, trimmed; empty ones are dropped."""
+    return F.array_remove(F.transform(F.split(F.coalesce(F.col(c), F.lit("")), ","), lambda x: F.trim(x)), "")
+
+
+def restaurant_city_rivals(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each restaurant's rivals: others in its city that share at least half of all cuisines of both.
+
+    Restaurants with equal cuisines are counted together, and lists of cuisines are compared once for all
+    cities. Per city and list, the two restaurants with most votes are enough to name a rival to each.
+    """
+    r = read_table(spark, base_dir, "restaurants").select("url", "listed_in_city", "votes", F.array_distinct(listed("cuisines")).alias("cuisines"))
+    merged = r.groupBy("url").agg(
+        F.array_sort(F.array_distinct(F.flatten(F.collect_set("cuisines")))).alias("cuisines"), F.max("votes").alias("votes"))
+    places = r.select("listed_in_city", "url").distinct().join(merged, "url")
+    best = Window.partitionBy("listed_in_city", "cuisines").orderBy(F.desc("votes"), "url")
+    first_two = places.withColumn("n", F.row_number().over(best)).where("n <= 2")
+    totals = (places.groupBy("listed_in_city", "cuisines").agg(F.count(F.lit(1)).alias("restaurants"))
+              .join(first_two.groupBy("listed_in_city", "cuisines").agg(F.collect_list(F.struct((-F.col("votes")).alias("order"), "url")).alias("top")),
+                    ["listed_in_city", "cuisines"]))
+    pairs = similar_sets(totals.select("cuisines").distinct(), 0.5)
+    others = totals.withColumnRenamed("cuisines", "other")
+    met = (totals.select("listed_in_city", "cuisines").join(pairs, "cuisines").join(others, ["listed_in_city", "other"])
+           .groupBy("listed_in_city", "cuisines")
+           .agg(F.sum("restaurants").alias("n"), F.slice(F.array_sort(F.flatten(F.collect_list("top"))), 1, 2).alias("top")))
+    rivals = F.filter("top", lambda x: x["url"] != F.col("url"))
+    return places.join(met, ["listed_in_city", "cuisines"], "left").select(
+        "listed_in_city", "url", F.size("cuisines").alias("n_cuisines"), F.coalesce(F.col("n") - 1, F.lit(0)).alias("rivals"),
+        F.get(rivals, F.lit(0))["url"].alias("top_rival"))
+
+
+RESTAURANT_CITY_RIVALS_SQL = """
+WITH p AS (SELECT url, listed_in_city, votes, unnest(string_split(coalesce(cuisines, '') || ',', ',')) AS piece FROM restaurants),
+u AS (SELECT url, max(votes) AS votes, coalesce(list(DISTINCT trim(piece)) FILTER (WHERE trim(piece) <> ''), []) AS cs FROM p GROUP BY url),
+m AS (SELECT DISTINCT listed_in_city, url, u.votes, u.cs FROM restaurants r JOIN u USING (url)),
+j AS (
+  SELECT a.listed_in_city, a.url, count(*) AS rivals, first(b.url ORDER BY b.votes DESC, b.url) AS top_rival
+  FROM m a JOIN m b ON a.listed_in_city = b.listed_in_city AND a.url <> b.url
+   AND len(a.cs) > 0 AND 2 * len(list_intersect(a.cs, b.cs)) >= len(list_distinct(list_concat(a.cs, b.cs)))
+  GROUP BY 1, 2)
+SELECT listed_in_city, url, CAST(len(cs) AS INTEGER) AS n_cuisines, coalesce(rivals, 0) AS rivals, top_rival
+FROM m LEFT JOIN j USING (listed_in_city, url)
+"""
+
+#: Readable by every session of the application, under ``global_temp``.
+DISHES_VIEW = "liked_dishes"
+
+
+def publish_dishes(restaurants: DataFrame) -> None:
+    """Publish who is liked for which dish in which city as a view that all sessions share."""
+    dishes = F.explode(F.transform(listed("dish_liked"), lambda x: F.lower(x))).alias("dish")
+    restaurants.select("listed_in_city", "url", dishes).distinct().createOrReplaceGlobalTempView(DISHES_VIEW)
+
+
+# Spark SQL over the shared view. Places are counted over the different numbers of restaurants.
+DISH_POPULARITY_SPARK_SQL = f"""
+WITH d AS (SELECT listed_in_city, dish, count(DISTINCT url) AS restaurants FROM global_temp.{DISHES_VIEW} GROUP BY ALL),
+c AS (SELECT listed_in_city, count(DISTINCT url) AS total FROM global_temp.{DISHES_VIEW} GROUP BY ALL),
+p AS (SELECT listed_in_city, restaurants, 1 + sum(count(*)) OVER (PARTITION BY listed_in_city ORDER BY restaurants DESC)
+             - count(*) AS place FROM d GROUP BY listed_in_city, restaurants)
+SELECT listed_in_city, dish, restaurants, restaurants / total AS share, CAST(place AS INT) AS place
+FROM d JOIN c USING (listed_in_city) JOIN p USING (listed_in_city, restaurants)
+"""
+
+
+def dish_popularity_shared(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How popular each liked dish is per city, reported by a second session from a shared view."""
+    publish_dishes(read_table(spark, base_dir, "restaurants"))
+    return spark.newSession().sql(DISH_POPULARITY_SPARK_SQL)
+
+
+DISH_POPULARITY_SHARED_SQL = """
+WITH p AS (SELECT listed_in_city, url, lower(trim(unnest(string_split(dish_liked, ',')))) AS dish FROM restaurants),
+d AS (SELECT DISTINCT * FROM p WHERE dish <> ''),
+t AS (SELECT listed_in_city, count(DISTINCT url) AS total FROM d GROUP BY 1)
+SELECT listed_in_city, dish, count(*) AS restaurants, count(*) / any_value(total) AS share,
+       CAST(rank() OVER (PARTITION BY listed_in_city ORDER BY count(*) DESC) AS INTEGER) AS place
+FROM d JOIN t USING (listed_in_city) GROUP BY listed_in_city, dish
+"""
