@@ -162,7 +162,7 @@ def _segmentation(spark, base_dir):
         path = work_path(spark, "card_segments")
         assigned.select("cust_id", F.col("cluster").cast("int"), "distance").write.parquet(path)
         return feats, centers, path
-    return reuse(spark, f"card-segments:{base_dir}", build)
+    return reuse(read_table(spark, base_dir, "card_accounts"), "card-segments", build)
 
 
 def card_segmentation(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -214,7 +214,7 @@ def _sweep(spark, base_dir):
     def build():
         feats = card_features(spark, base_dir).persist()
         return cost_sweep(feats, SWEEP_KS, seed=1)
-    return reuse(spark, f"card-sweep:{base_dir}", build)
+    return reuse(read_table(spark, base_dir, "card_accounts"), "card-sweep", build)
 
 
 def cluster_cost_sweep(spark: SparkSession, base_dir: str) -> DataFrame:

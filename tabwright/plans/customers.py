@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tabwright.operators.quantiles import score_in_parts
 from tabwright.session import work_path
 from tabwright.sources import read_table
+from tabwright.sources.tables import keep_by_key
 
 
 def customer_rfm_scores(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -42,3 +43,30 @@ SELECT *,
   CASE WHEN spend IS NOT NULL THEN ceil(round(5 * cume_dist() OVER (PARTITION BY spend IS NULL ORDER BY spend), 9))::INTEGER END AS m_score
 FROM c
 """
+
+
+def lines_with_orders(lines: DataFrame, orders: DataFrame) -> DataFrame:
+    """Every order with its number of lines and their value; orders without lines are kept.
+
+    ``lines`` is stored by order, so its rows stay where they are: only orders are shuffled.
+    """
+    per = lines.groupBy("l_orderkey").agg(
+        F.count(F.lit(1)).alias("lines"),
+        F.sum(F.col("l_extendedprice") * (1 - F.col("l_discount"))).alias("value"))
+    return per.join(orders.select("o_orderkey", "o_orderstatus"), F.col("l_orderkey") == F.col("o_orderkey"), "right").select(
+        "o_orderkey", "o_orderstatus", F.coalesce("lines", F.lit(0)).alias("lines"), "value")
+
+
+def order_line_values(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Check orders against their lines: per order the number of lines and their discounted value."""
+    lines = read_table(spark, base_dir, "lineitem").select("l_orderkey", "l_extendedprice", "l_discount")
+    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return lines_with_orders(keep_by_key(lines, "l_orderkey", buckets, "lines"), read_table(spark, base_dir, "orders"))
+
+
+ORDER_LINE_VALUES_SQL = """
+WITH l AS (
+  SELECT l_orderkey, count(*) AS lines, sum(l_extendedprice * (1 - l_discount)) AS value
+  FROM lineitem GROUP BY 1)
+SELECT o_orderkey, o_orderstatus, coalesce(lines, 0) AS lines, value FROM orders LEFT JOIN l ON l_orderkey = o_orderkey
+"""

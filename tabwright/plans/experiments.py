@@ -6,12 +6,16 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tabwright.learning.runs import read_runs
 from tabwright.plans import jobs, mixes
+from tabwright.plans._shared import fingerprint
 from tabwright.session import work_path
+from tabwright.sources import read_table
 
 
 def experiment_run_log(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Every logged fit of the fraud classifier and strength regressor leaderboards, with the
-    best run per experiment flagged. Fits are appended to the log, never rewritten."""
+    """Run both leaderboards once more, and return every run logged so far on these tables' content.
+
+    The best run per experiment is flagged. Fits are appended to the log, never rewritten."""
     jobs.fraud_classifier_leaderboard(spark, base_dir)
     mixes.strength_regressor_leaderboard(spark, base_dir)
-    return read_runs(spark, work_path(spark, jobs.RUN_LOG, fresh=False))
+    sources = [fingerprint(read_table(spark, base_dir, t)) for t in ("job_ads", "mixes")]
+    return read_runs(spark, work_path(spark, jobs.RUN_LOG, fresh=False), sources)

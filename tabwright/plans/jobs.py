@@ -24,7 +24,7 @@ from tabwright.functions.text import NON_WORD, english_stop_words, without_words
 from tabwright.learning import models as reg
 from tabwright.learning.evaluation import area_under_roc, confusion_counts, per_class_metrics, summary_metrics
 from tabwright.learning.runs import Run, log_runs
-from tabwright.plans._shared import reuse
+from tabwright.plans._shared import fingerprint, reuse
 from tabwright.session import work_path
 from tabwright.sources import read_table
 
@@ -222,10 +222,10 @@ def fraud_training_data(spark: SparkSession, base_dir: str):
         # Trees need a bin for each value of a nominal feature; as a number, any count of values works.
         prepare = lambda df: prep.transform(df).select(*cols).withMetadata("features", {}).persist()
         return prepare(train_raw), prepare(ads.where(F.col("split") == "test")), prep
-    return reuse(spark, f"fraud-data:{base_dir}", build)
+    return reuse(read_table(spark, base_dir, "job_ads"), "fraud-data", build)
 
 
-def _fraud_leaderboard(spark: SparkSession, base_dir: str):
+def _fraud_leaderboard(spark: SparkSession, base_dir: str, again: bool = False):
     def build():
         train, test, prep = fraud_training_data(spark, base_dir)
         cands = reg.classifier_candidates(len(FEATURE_NAMES), 2)
@@ -234,14 +234,15 @@ def _fraud_leaderboard(spark: SparkSession, base_dir: str):
                  [Run(r["classifier"], reg.SEED, "70/30 by job_id", r["param_map"],
                       {k: r[k] for k in ("accuracy", "f1", "auc")},
                       "finished" if r["status"] == "ok" else "failed") for r in rows],
-                 primary_metric="auc", greater_is_better=True)
+                 primary_metric="auc", greater_is_better=True,
+                 source=fingerprint(read_table(spark, base_dir, "job_ads")))
         ok = [r for r in rows if r["status"] == "ok" and r["auc"] is not None]
         if ok:
             best = max(ok, key=lambda r: (r["auc"], r["classifier"]))
             PipelineModel(stages=[prep, fitted[best["classifier"]]]).write().overwrite().save(
                 work_path(spark, "fraud_best_model"))
         return rows, fitted
-    return reuse(spark, f"fraud-board:{base_dir}", build)
+    return reuse(read_table(spark, base_dir, "job_ads"), "fraud-board", build, again)
 
 
 LEADERBOARD_SCHEMA = ("classifier string, status string, accuracy double, f1 double, auc double, "
@@ -249,8 +250,10 @@ LEADERBOARD_SCHEMA = ("classifier string, status string, accuracy double, f1 dou
 
 
 def fraud_classifier_leaderboard(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Every classifier tuned by 2-fold cross-validation on training ads, scored on test ads."""
-    rows, _ = _fraud_leaderboard(spark, base_dir)
+    """Every classifier tuned by 2-fold cross-validation on training ads, scored on test ads.
+
+    Each call fits anew and adds its runs to the run log."""
+    rows, _ = _fraud_leaderboard(spark, base_dir, again=True)
     return spark.createDataFrame([tuple(r[k] for k in ("classifier", "status", "accuracy", "f1",
                                                        "auc", "params")) for r in rows],
                                  LEADERBOARD_SCHEMA)

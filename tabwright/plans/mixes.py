@@ -19,7 +19,7 @@ from tabwright.learning.prep import fit_skew_correction
 from tabwright.learning.runs import Run, log_runs
 from tabwright.operators.profile import numeric_columns
 from tabwright.operators.quantiles import exact_percentiles
-from tabwright.plans._shared import reuse
+from tabwright.plans._shared import fingerprint, reuse
 from tabwright.session import work_path
 from tabwright.sources import read_table
 
@@ -156,7 +156,7 @@ def _ols(spark, base_dir):
         model = LinearRegression(solver="normal", regParam=0.0, elasticNetParam=0.0,
                                  fitIntercept=True, standardization=False).fit(data)
         return data, model
-    return reuse(spark, f"mix-ols:{base_dir}", build)
+    return reuse(read_table(spark, base_dir, "mixes"), "mix-ols", build)
 
 
 def linear_strength_fit(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -254,8 +254,7 @@ def _strength_split(spark, base_dir):
     return rows
 
 
-def _strength_board(spark, base_dir):
-
+def _strength_board(spark, base_dir, again=False):
     def build():
         rows = _strength_split(spark, base_dir)
         pipe = strength_pipeline()
@@ -267,17 +266,20 @@ def _strength_board(spark, base_dir):
         log_runs(spark, work_path(spark, "run_log", fresh=False), "strength_regressor",
                  [Run(r["regressor"], reg.SEED, "70/30 by mix_id", r["param_map"],
                       {"rmse": r["rmse_test"], "rmse_train": r["rmse_train"], "r2": r["r2_test"]})
-                  for r in board], primary_metric="rmse", greater_is_better=False)
+                  for r in board], primary_metric="rmse", greater_is_better=False,
+                 source=fingerprint(read_table(spark, base_dir, "mixes")))
         best = min(board, key=lambda r: (r["rmse_test"], r["regressor"]))
         PipelineModel(stages=[prep, fitted[best["regressor"]]]).write().overwrite().save(
             work_path(spark, "strength_best_model"))
         return board, train, test
-    return reuse(spark, f"strength-board:{base_dir}", build)
+    return reuse(read_table(spark, base_dir, "mixes"), "strength-board", build, again)
 
 
 def strength_regressor_leaderboard(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Linear, tree, forest and boosted regressors tuned by 2-fold cross-validation; held-out error."""
-    board, _, _ = _strength_board(spark, base_dir)
+    """Linear, tree, forest and boosted regressors tuned by 2-fold cross-validation; held-out error.
+
+    Each call fits anew and adds its runs to the run log."""
+    board, _, _ = _strength_board(spark, base_dir, again=True)
     return spark.createDataFrame(
         [(r["regressor"], r["rmse_train"], r["rmse_test"], r["r2_test"], r["params"]) for r in board],
         "regressor string, rmse_train double, rmse_test double, r2_test double, params string")

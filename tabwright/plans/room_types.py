@@ -68,7 +68,7 @@ def _data(spark, base_dir):
         prepare = lambda df: fitted.transform(df).withMetadata(f"{GROUP}_idx", {}).persist()
         train, test = prepare(train_raw), prepare(rows.where(F.col("split") == "test"))
         return train, test, fitted
-    return reuse(spark, f"room-data:{base_dir}", build)
+    return reuse(read_table(spark, base_dir, "listings"), "room-data", build)
 
 
 def room_type_classifier(spark: SparkSession, base_dir: str) -> DataFrame:

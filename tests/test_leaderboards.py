@@ -86,6 +86,9 @@ def test_strength_leaderboard_and_run_log(spark, base):
         mine = [r for r in runs if r["experiment"] == exp]
         assert mine and sum(r["best"] for r in mine) == 1
     assert len({r["run_id"] for r in runs}) == len(runs)
+    # The call above this one fitted all regressors as well.
+    fitted = [r["algorithm"] for r in runs if r["experiment"] == "strength_regressor"]
+    assert sorted(fitted) == sorted(2 * [r["regressor"] for r in board])
 
 
 def test_room_type_models(spark, base):

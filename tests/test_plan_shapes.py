@@ -7,8 +7,9 @@ import os
 import pytest
 
 from tabwright.operators.profile import describe_numeric, missing_profile, numeric_columns
-from tabwright.plans import cards, courses, listings, restaurants, trending, tweets
+from tabwright.plans import cards, courses, customers, listings, restaurants, trending, tweets
 from tabwright.sources import read_table
+from tabwright.sources.tables import keep_by_key
 from tests.conftest import data_root
 
 
@@ -68,3 +69,15 @@ def test_latest_row_per_key_combines_before_the_shuffle(spark, base):
     # Reading bottom-up: a partial aggregate sits below the first exchange.
     bottom = [l.strip("+- :") for l in reversed(lines)]
     assert "Aggregate" in bottom[0] and "Exchange" in bottom[1]
+
+
+def test_stored_lines_are_joined_where_they_are(spark, base):
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        lines = keep_by_key(read_table(spark, base, "lineitem"), "l_orderkey", 4, "lines")
+        plan = plan_of(customers.lines_with_orders(lines, read_table(spark, base, "orders")))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    shuffled = [l for l in plan.splitlines() if l.startswith("Arguments: hashpartitioning")]
+    assert len(shuffled) == 1 and "o_orderkey" in shuffled[0]
