@@ -17,8 +17,11 @@ STRUCT = "struct<lang_pred: string, score: double, reliable: boolean>"
 
 
 def letter_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
-    """Lower-case words of letters, and the number of the text that each belongs to."""
-    plain = pc.replace_substring_regex(pc.utf8_lower(pc.fill_null(texts, "")), r"[^\pL\pM]+", " ")
+    """Lower-case words of letters, and the number of the text that each belongs to.
+
+    Accents and other marks belong to the letter before them; after anything else they don't count.
+    """
+    plain = pc.replace_substring_regex(pc.utf8_lower(pc.fill_null(texts, "")), r"[^\pL\pM]+\pM*|^\pM+", " ")
     lists = pc.split_pattern(plain, " ")
     words, owner = lists.flatten(), pc.list_parent_indices(lists)
     some = pc.greater(pc.binary_length(words), 0)

@@ -14,16 +14,12 @@ from pyspark.sql import functions as F
 
 from tabwright.llm.blocks import QUESTIONS, answer, ask, in_blocks, read_answers, totals_by_key
 from tabwright.llm.frames import even_batches
-from tabwright.llm.words import Remembered, as_list, hash_words
+from tabwright.llm.words import Remembered, hash_words, split_words
 
 WORDS = "word_bpe_49k.json"
 PIECES = "start long, length long, tokens binary, doc_tokens long, sequence_id long, offset long"
 
 
-#: The parts of a word that the tokenizer encodes one by one.
-PARTS = r"'s|'t|'re|'ve|'m|'ll|'d|\pL+|\pN|[^\s\pL\pN]+"
-
-
 class WordEncoder:
     """Token identifiers of single words, by a tokenizer that drops white space and keeps words apart."""
 
@@ -31,27 +27,10 @@ class WordEncoder:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
         self.tokenizer = Tokenizer.from_file(path)
-        vocabulary = self.tokenizer.get_vocab(with_added_tokens=False)
-        self.ends = np.zeros(self.tokenizer.get_vocab_size() + 1, bool)
-        self.ends[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True
 
     def encode(self, words: list[str]) -> list[bytes]:
-        """Identifiers of each word. Words are encoded many at a time; the number of parts that the
-        tokenizer makes of each, which all end with a marked token, tells them apart again."""
-        parts = as_list(pc.count_substring_regex(pa.array(words, pa.string()), PARTS))
-        out = []
-        groups = [slice(i, i + 64) for i in range(0, len(words), 64)]
-        for group, found in zip(groups, self._ids([" ".join(words[g]) for g in groups])):
-            ends, cuts = np.append(0, np.flatnonzero(self.ends[found]) + 1), np.cumsum(parts[group])
-            if len(ends) == cuts[-1] + 1 and not any("<|" in w for w in words[group]):
-                data, cuts = found.tobytes(), (4 * ends[cuts]).tolist()
-                out += [data[i:j] for i, j in zip([0, *cuts], cuts)]
-            else:
-                out += [ids.tobytes() for ids in self._ids(words[group])]
-        return out
-
-    def _ids(self, texts: list[str]) -> list[np.ndarray]:
-        return [np.array(e.ids, np.int32) for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        """Identifiers of each word, which the tokenizer gets one by one."""
+        return [np.array(e.ids, np.int32).tobytes() for e in self.tokenizer.encode_batch_fast(words, add_special_tokens=False)]
 
 
 def document_terms(words: pa.DictionaryArray, owner: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -62,10 +41,11 @@ def document_terms(words: pa.DictionaryArray, owner: np.ndarray) -> tuple[np.nda
     return keys, *np.divmod(rows, max(1, len(keys))), counts
 
 
-def split_texts(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
-    """All words of all texts, and the number of each one's text."""
-    words = pc.utf8_split_whitespace(pc.fill_null(texts, ""))
-    return words.flatten(), pc.list_parent_indices(words).to_numpy().astype(np.int64)
+def words_of(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """All words of all texts, and the number of each one's text. Only ASCII white space parts them;
+    what else is white space to the tokenizer, it drops from within a word."""
+    words, at = split_words(texts)
+    return words, np.repeat(np.arange(len(at) - 1), np.diff(at))
 
 
 def _rarest(docs: int, doc: np.ndarray, order: np.ndarray, keys: np.ndarray, last: int) -> tuple[np.ndarray, np.ndarray]:
@@ -82,6 +62,7 @@ def near_together(rows: DataFrame, shard_bytes: int, block_bytes: int = 8 << 20,
 
     Adds ``weights``: the BM25 weight of each distinct word of a document in order of the words' hashes,
     from document frequencies in the whole table, or 0 for a word of one document or of over half of them.
+    A weight is one byte, in steps of a 255th of the largest possible one, as in indexes of impacts.
 
     A document goes where its rarest word leads whose documents fill a few sequences (a 32nd of a
     shard); if it has none, its most frequent rarer word decides. Words of more documents lead to several
@@ -91,7 +72,7 @@ def near_together(rows: DataFrame, shard_bytes: int, block_bytes: int = 8 << 20,
     shards = max(1, count // 4)
 
     def terms(table: pa.Table):
-        words, owner = split_texts(table["text"].combine_chunks())
+        words, owner = words_of(table["text"].combine_chunks())
         return (*document_terms(words.dictionary_encode(), owner), np.bincount(owner, minlength=table.num_rows))
 
     def questions(table: pa.Table) -> pa.Table:
@@ -105,10 +86,11 @@ def near_together(rows: DataFrame, shard_bytes: int, block_bytes: int = 8 << 20,
         keys, doc, term, counts, lengths = terms(table)
         (docs, words, size), spread = np.split(read_answers(answers)[1], [3])
         spread, key = spread[term], keys[term]
-        useful = (spread > 1) & (spread * 2 <= docs) & (key != hash_words(pa.array([""]))[0])
+        useful = (spread > 1) & (spread * 2 <= docs)
         weights = np.log((docs - spread + 0.5) / (spread + 0.5)) * counts * (k1 + 1)
         weights /= counts + k1 * (1 - b + b * lengths[doc] * docs / max(1, words))
-        data, at = np.where(useful, weights, 0).astype("<f4").tobytes(), 4 * np.searchsorted(doc, np.arange(len(lengths) + 1))
+        steps = np.ceil(weights * 255 / ((k1 + 1) * np.log(docs + 1)))
+        data, at = np.where(useful, steps, 0).astype(np.uint8).tobytes(), np.searchsorted(doc, np.arange(len(lengths) + 1))
         enough = max(2, shard_bytes * docs / max(1, size) / 32)
         order = np.where(spread >= enough, spread, 2 * docs - spread)
         doc, order, key = doc[useful], order[useful], key[useful]
@@ -194,7 +176,7 @@ def pack_documents(docs: DataFrame, tokenizer: str, key: str = "doc_id", text: s
     executor, and then ``end_id``. Documents that share rare words are first brought together from the
     whole table, see ``near_together``. The document that opens a sequence then finds its nearest unused
     neighbours by BM25 among a shard of about ``shard_bytes`` of text. Similar documents that are led to
-    different shards, because their rarest words differ, don't meet. A task holds a few shards at a time.
+    different shards, because their rarest words differ, don't meet. A task holds one shard at a time.
     Sequences are full; only a shard's last tokens go to shorter ones, whose lengths are powers of two,
     so none needs padding.
 
@@ -203,20 +185,14 @@ def pack_documents(docs: DataFrame, tokenizer: str, key: str = "doc_id", text: s
     """
     def run(batches):
         remembered, done = Remembered(WordEncoder(tokenizer).encode), TaskContext.get().partitionId() << 40
-        for batch in even_batches(batches, 4 * shard_bytes):
-            words, owner = split_texts(batch["text"])
+        for batch in even_batches(batches, shard_bytes):
+            words, owner = words_of(batch["text"])
             tokens, sizes, coded = remembered(words, owner, batch.num_rows)
             tokens = np.insert(tokens, np.cumsum(sizes), end_id).astype("<i4")
             _, doc, term, _ = document_terms(coded, owner)
-            weight, sizes = np.frombuffer(b"".join(batch["weights"].to_pylist()), "<f4"), sizes + 1
-            shards = -(-batch["text"].nbytes // shard_bytes)
-            bounds = np.searchsorted(np.cumsum(sizes), np.linspace(0, len(tokens), shards + 1)[1:-1]).tolist()
-            for i, j in zip([0, *bounds], [*bounds, batch.num_rows]):
-                if i < j:
-                    a, b = np.searchsorted(doc, [i, j])
-                    near = Neighbours(term[a:b], doc[a:b] - i, weight[a:b], j - i)
-                    yield shard(batch["id"].slice(i, j - i), tokens[sizes[:i].sum():], sizes[i:j], near, done)
-                    done += int(sizes[i:j].sum())
+            weight = np.frombuffer(b"".join(batch["weights"].to_pylist()), np.uint8)
+            yield shard(batch["id"], tokens, sizes + 1, Neighbours(term, doc, weight, batch.num_rows), done)
+            done += len(tokens)
 
     def shard(ids, tokens, sizes, near, sequences):
         pieces = fill(sizes, near, window)

@@ -135,7 +135,12 @@ def simhash_groups(docs: DataFrame, key: str = "doc_id", text: str = "text",
 
 def drop_near_copies(docs: DataFrame, key: str = "doc_id", text: str = "text",
                      width: int = 4, bits: int = 4) -> DataFrame:
-    """``docs`` with one document of each group of ``simhash_groups``, the one of the smallest key."""
-    gone = (simhash_groups(docs, key, text, width, bits).where(F.col(key) != F.col("component_id"))
-            .select(F.col(key).alias("_id")).distinct())
-    return docs.join(gone, docs[f"`{key}`"] == gone["_id"], "left_anti")
+    """``docs`` with one document of each group of ``simhash_groups``, the one of the smallest key.
+
+    Rows of equal keys but different texts are told apart; of those in one group, one stays. Rows equal
+    in both stay or go together. A null key counts as the smallest.
+    """
+    row = F.struct(F.col(f"`{key}`").alias("key"), F.xxhash64(F.coalesce(F.col(f"`{text}`"), F.lit(""))).alias("text"))
+    named = docs.select(row.alias("row"), F.col(f"`{text}`").alias("text"))
+    gone = simhash_groups(named, "row", "text", width, bits).where("row != component_id").select(F.col("row").alias("_gone")).distinct()
+    return docs.join(gone, row == F.col("_gone"), "left_anti")

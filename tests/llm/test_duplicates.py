@@ -77,6 +77,14 @@ def test_simhash_groups(spark, texts):
     assert drop_near_copies(frame(spark, texts)).count() == len({r.component_id for r in got.values()})
 
 
+def test_near_copies_of_repeated_keys(spark):
+    # Made-up texts: one row of key 5 nearly equals that of key 3, the other has nothing in common with it.
+    text = " ".join(f"w{i}" for i in range(400))
+    rows = [(3, text), (5, text + " x"), (5, " ".join(f"v{i}" for i in range(300))), (None, "a b c d e f")]
+    left = drop_near_copies(spark.createDataFrame(rows, "doc_id long, text string").repartition(3)).collect()
+    assert sorted(map(tuple, left), key=str) == sorted((r for r in rows if not r[1].endswith("x")), key=str)
+
+
 def test_fingerprint_block_equals_comparing_all_pairs():
     rng = np.random.default_rng(2)
     fps = np.concatenate([rng.integers(0, 2**64, 200, dtype=np.uint64), np.zeros(100, np.uint64)])

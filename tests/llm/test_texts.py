@@ -55,6 +55,17 @@ def test_packing_holds_each_token_once(rows):
         assert run.length.sum() <= 256 and int(run.length.sum()).bit_count() == 1
 
 
+def test_packed_tokens_do_not_depend_on_neighbouring_words(spark):
+    from tokenizers import Tokenizer
+    library = Tokenizer.from_file(tokenizer(WORDS))
+    words = ["I'M", "YOU'RE", "İSTANBUL", "DON'T", "İ", "a\x1cb", "\x1f", "x\xa0y", "\x85", "ΣΑΣ", "e\u0301", "\u0301", "ß", "12a", "'s's", "<|endoftext|>", "\u2003"]
+    rng = random.Random(3)
+    texts = [rng.choice([" ", "\n", "\t "]).join(rng.choices(words, k=rng.randint(1, 9))) for _ in range(300)]
+    pieces = pack_documents(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(3), tokenizer(WORDS)).toPandas()
+    got = pieces.sort_values(["doc_id", "start"]).groupby("doc_id").tokens.apply(b"".join)
+    assert [np.frombuffer(t, "<i4").tolist() for t in got] == [library.encode(t, add_special_tokens=False).ids + [1] for t in texts]
+
+
 def test_packing_puts_similar_documents_together(spark):
     texts = [" ".join(f"{'xyz'[i % 3]}{chr(97 + (i * 7 + k) % 20)}" for k in range(40)) for i in range(60)]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").coalesce(1)
@@ -161,12 +172,12 @@ def test_languages_of_unseen_texts(spark):
     parts = {"aa": ["ka", "ki", "ro", "ta"], "bb": ["sch", "ung", "ein", "ß"], "cc": ["ção", "lh", "en", "ta"]}
     text = lambda lang: " ".join("".join(rng.choices(parts[lang], k=3)) for _ in range(rng.randint(3, 60)))
     rows = [(i, lang := rng.choice(sorted(parts)), text(lang)) for i in range(300)]
-    docs = spark.createDataFrame(rows + [(300, None, "1 2 !"), (301, "aa", None), (302, None, "")], "doc_id long, lang string, text string")
+    docs = spark.createDataFrame(rows + [(300, None, "1 2 !"), (301, "aa", None), (302, None, ""), (303, None, "\u2764\ufe0f 1 \u0301")], "doc_id long, lang string, text string")
     model = learn_languages(docs.where("doc_id < 200 OR doc_id >= 300"))
     got = {r[0]: r[1] for r in docs.select("doc_id", model.column(F.col("text"))).collect()}
     assert sum(got[i].lang_pred == lang for i, lang, _ in rows[200:]) >= 98
-    assert {got[i].lang_pred for i in (300, 301, 302)} == {"und"} and all(0 <= g.score <= 1 for g in got.values())
-    assert learn_languages(docs.where("false")).predict(docs.select("text").toArrow()["text"].combine_chunks())[0] == ["und"] * 303
+    assert {got[i].lang_pred for i in (300, 301, 302, 303)} == {"und"} and all(0 <= g.score <= 1 for g in got.values())
+    assert learn_languages(docs.where("false")).predict(docs.select("text").toArrow()["text"].combine_chunks())[0] == ["und"] * 304
 
 
 def test_empty_tables(rows):
