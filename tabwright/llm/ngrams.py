@@ -181,7 +181,7 @@ def score_texts(docs: DataFrame, learn: Column, key: str = "doc_id", text: str =
     rows = docs.select(F.col(f"`{key}`").alias("id"), F.coalesce(F.col(f"`{text}`"), F.lit("")).alias("text"),
                        F.coalesce(learn, F.lit(False)).alias("learn"))
     distinct, tokens = vocabulary_size(rows)
-    counted = save(with_counts(rows, block_bytes), "counts")
+    counted = save(with_counts(rows, block_bytes), "counts", "zstd")
     model = Mixture(tune(counted, tokens, distinct), tokens, distinct)
 
     def score(batches):

@@ -14,23 +14,57 @@ from pyspark.sql import functions as F
 
 from tabwright.llm.blocks import QUESTIONS, answer, ask, in_blocks, read_answers, totals_by_key
 from tabwright.llm.frames import even_batches
-from tabwright.llm.words import Remembered, hash_words, split_words
+from tabwright.llm.words import Remembered, as_list, hash_words, split_words
 
 WORDS = "word_bpe_49k.json"
 PIECES = "start long, length long, tokens binary, doc_tokens long, sequence_id long, offset long"
 
 
+#: Punctuation at the end of a word, behind a Latin letter or digit; the tokenizer always parts it from them.
+ENDING = r"(?s)^(?P<word>.*[A-Za-z0-9\x{DF}-\x{F6}\x{F8}-\x{FF}])(?P<ending>[!-&(-/:;=?@\[-`{}~]+)$"
+#: Words that the tokenizer keeps whole: Latin letters that change neither in number nor in kind.
+WHOLE = r"^[a-z\x{DF}-\x{F6}\x{F8}-\x{FF}]+$"
+
+
 class WordEncoder:
-    """Token identifiers of single words, by a tokenizer that drops white space and keeps words apart."""
+    """Token identifiers of single words, by a tokenizer that drops white space and ignores case."""
 
-    def __init__(self, path: str):
+    def __init__(self, path: str, limit: int = 300_000):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
-        self.tokenizer = Tokenizer.from_file(path)
+        self.tokenizer, self.limit, self.known = Tokenizer.from_file(path), limit, {}
+        vocabulary = self.tokenizer.get_vocab(with_added_tokens=False)
+        self.last = np.zeros(self.tokenizer.get_vocab_size() + 1, bool)
+        self.last[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True
 
     def encode(self, words: list[str]) -> list[bytes]:
-        """Identifiers of each word, which the tokenizer gets one by one."""
-        return [np.array(e.ids, np.int32).tobytes() for e in self.tokenizer.encode_batch_fast(words, add_special_tokens=False)]
+        """Identifiers of each word. A word and the punctuation that ends it are looked up by themselves,
+        in lower case; texts that might hold one of the tokenizer's control strings stay as they are."""
+        words = pa.array(words, pa.string())
+        parts = pc.extract_regex(words, ENDING)
+        stem, ending = (pc.fill_null(pc.struct_field(parts, i), x) for i, x in ((0, words), (1, "")))
+        stem = as_list(pc.if_else(pc.match_substring(words, "<|"), words, pc.ascii_lower(stem)))
+        ending = as_list(pc.if_else(pc.match_substring(words, "<|"), "", ending))
+        if len(self.known) > self.limit:
+            self.known = {}
+        new = list(dict.fromkeys(w for w in [*stem, *set(ending)] if w not in self.known))
+        whole = pc.match_substring_regex(pa.array(new, pa.string()), WHOLE).to_pylist()
+        self._learn_whole([w for w, x in zip(new, whole) if x])
+        self._learn([w for w, x in zip(new, whole) if not x])
+        known = self.known
+        return [known[w] + known[e] if e else known[w] for w, e in zip(stem, ending)]
+
+    def _learn(self, words: list[str]) -> None:
+        ids = self.tokenizer.encode_batch_fast(words, add_special_tokens=False)
+        self.known.update((w, np.array(e.ids, np.int32).tobytes()) for w, e in zip(words, ids))
+
+    def _learn_whole(self, words: list[str]) -> None:
+        """Many words at once, as a text: each ends with the only one of its tokens that marks an end."""
+        groups = [" ".join(words[i:i + 256]) for i in range(0, len(words), 256)]
+        ids = [e.ids for e in self.tokenizer.encode_batch_fast(groups, add_special_tokens=False)]
+        ids = np.concatenate([np.zeros(0, np.int32), *(np.array(x, np.int32) for x in ids)])
+        ends, data = (4 * (np.flatnonzero(self.last[ids]) + 1)).tolist(), ids.astype(np.int32).tobytes()
+        self.known.update(zip(words, (data[i:j] for i, j in zip([0, *ends], ends)), strict=True))
 
 
 def document_terms(words: pa.DictionaryArray, owner: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -184,7 +218,7 @@ def pack_documents(docs: DataFrame, tokenizer: str, key: str = "doc_id", text: s
     are unique, and depend on how the rows are partitioned; an empty table gives an empty result.
     """
     def run(batches):
-        remembered, done = Remembered(WordEncoder(tokenizer).encode), TaskContext.get().partitionId() << 40
+        remembered, done = Remembered(WordEncoder(tokenizer).encode, 300_000), TaskContext.get().partitionId() << 40
         for batch in even_batches(batches, shard_bytes):
             words, owner = words_of(batch["text"])
             tokens, sizes, coded = remembered(words, owner, batch.num_rows)
