@@ -13,6 +13,12 @@ from pyspark.sql import types as T
 
 from tabwright.functions.parsing import text_to_int
 
+#: Text as delivered: a missing field is NULL and a quoted empty one is empty, which Spark tells apart
+#: only if NULL has a text of its own; spaces at the edges stay.
+AS_DELIVERED = {"header": True, "nullValue": "\\N", "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+#: The same for writing, where NULL becomes a missing field.
+FOR_DELIVERY = AS_DELIVERED | {"nullValue": ""}
+
 LISTING_GROUPS = ["Northside", "Harbor", "Old Town", "Eastfield", "Riverbend"]
 ROOM_TYPES = ["Entire home/apt", "Private room", "Shared room"]
 
@@ -52,7 +58,7 @@ def read_listings_csv(spark: SparkSession, path: str) -> DataFrame:
     Quoted names may hold line breaks, so files are read whole (``multiLine``); parallelism
     comes from the number of delivered files, which producers should keep moderate in size.
     """
-    return (spark.read.schema(LISTINGS_CSV_SCHEMA).option("header", True)
+    return (spark.read.schema(LISTINGS_CSV_SCHEMA).options(**AS_DELIVERED)
             .option("mode", "PERMISSIVE").option("multiLine", True)
             .csv(path))
 
@@ -145,7 +151,7 @@ def load_csv_folder(spark: SparkSession, folder: str, shared: bool = False) -> d
     for row in listing.collect():
         path = row["path"]
         name = path.rstrip("/").rsplit("/", 1)[-1][: -len(".csv")]
-        df = spark.read.option("header", True).option("inferSchema", False).csv(path)
+        df = spark.read.options(**AS_DELIVERED).option("inferSchema", False).csv(path)
         if shared:
             df.createOrReplaceGlobalTempView(name)
         else:

@@ -3,6 +3,8 @@
 import datetime as dt
 import os
 
+from pyspark.sql import functions as F
+
 from tabwright.sources import files
 
 
@@ -68,3 +70,13 @@ def test_csv_folder_catalog_keeps_leading_zeros_and_shares_views(spark, tmp_path
     assert [r[0] for r in other.sql("SELECT room_code FROM global_temp.rooms").collect()] == ["007", "10", None]
     summary = {r["table_name"]: tuple(r)[1:] for r in files.catalog_summary(spark, tables).collect()}
     assert summary == {"notes": (1, 2, None), "rooms": (3, 2, 2)}
+
+
+def test_delivered_text_is_unchanged(spark, tmp_path):
+    # Made-up names with what CSV readers like to trim or mistake for NULL.
+    names = ["", " a ", "\t", None, "a,\"b\"", "two\nlines", "x "]
+    rows = spark.createDataFrame([(i, n, None) for i, n in enumerate(names)], "listing_id long, name string, last string")
+    rows = rows.select("listing_id", "name", *[F.lit(None).cast("string").alias(c) for c in files.LISTINGS_CSV_SCHEMA.names[2:]])
+    rows.write.options(**files.FOR_DELIVERY).csv(f"{tmp_path}/listings")
+    got = files.read_listings_csv(spark, f"{tmp_path}/listings").select("listing_id", "name", "host_name").collect()
+    assert sorted(map(tuple, got)) == [(i, n, None) for i, n in enumerate(names)]
