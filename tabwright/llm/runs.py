@@ -76,7 +76,8 @@ def occurrences(values: np.ndarray, starts: np.ndarray, block: int, low: int, hi
         product = transform_back(transform(blocks) * transform(windows) % prime)[:, block - 1:window]
         squares = np.cumsum(np.pad(windows[:, :window] ** 2 % prime, ((0, 0), (1, 0))), axis=1, dtype=np.uint64)
         squares = squares[:, block:] - squares[:, :-block] + (blocks ** 2 % prime).sum(axis=1, keepdims=True, dtype=np.uint64)
-        row, distance = np.nonzero(squares % prime == 2 * product % prime)
+        row, distance = np.nonzero((squares % prime == 2 * product % prime)
+                                   & (at[:, None] + np.arange(low, high + 1) + block <= len(values)))
         found.append((at[row], distance + low))
     start, distance = (np.concatenate([np.zeros(0, np.int64), *x]) for x in zip(*found)) if found else (starts, starts)
     return start, distance
