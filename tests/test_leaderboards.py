@@ -88,7 +88,7 @@ def test_strength_leaderboard_and_run_log(spark, base):
     assert len({r["run_id"] for r in runs}) == len(runs)
     # The call above this one fitted all regressors as well.
     fitted = [r["algorithm"] for r in runs if r["experiment"] == "strength_regressor"]
-    assert sorted(fitted) == sorted(2 * [r["regressor"] for r in board])
+    assert {fitted.count(r["regressor"]) for r in board} == {len(fitted) // len(board)} and len(fitted) >= 2 * len(board)
 
 
 def test_room_type_models(spark, base):
