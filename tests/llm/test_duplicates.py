@@ -11,7 +11,8 @@ from tabwright.llm.exact_dedup import drop_exact_copies, exact_copies
 from tabwright.llm.components import connected_components
 from tabwright.llm.repeats import COVERS, remove_repeats
 from tabwright.llm.simhash import drop_near_copies, link_block, simhash_groups
-from tabwright.llm.vectors import vector_groups
+from tabwright.llm import vectors as vector_passes
+from tabwright.llm.vectors import passes_needed, vector_groups
 from tabwright.llm.words import hash_windows
 
 SCHEMA = "doc_id long, text string, recipe string, block string, rest string, n_words string"
@@ -158,6 +159,28 @@ def test_vector_groups_equal_comparing_all_pairs(spark):
         i: (sum(linked(i, j) for j in label), root[i], root[i] == i) for i in label}
 
 
+def test_every_link_of_a_dense_label_is_found(spark, monkeypatch):
+    """Made-up vectors that are all alike, with close pairs and a group of near copies among them, in many small blocks."""
+    monkeypatch.setattr(vector_passes, "BLOCK", 200)
+    rng = np.random.default_rng(5)
+    rows = 2 * np.eye(32)[0] + rng.standard_normal((2000, 32)) / 32 ** .5
+    rows[:150] = rows[150:300] + rng.standard_normal((150, 32)) * .07
+    rows[300:600] = rows[300] + rng.standard_normal((300, 32)) * .04
+    unit = rows / np.linalg.norm(rows, axis=1, keepdims=True)
+    near = unit @ unit.T >= 0.98
+    np.fill_diagonal(near, False)
+    root = np.arange(len(rows))
+    while not np.array_equal(least := np.minimum(root, np.where(near, root, len(rows)).min(axis=1)), root):
+        root = least
+    got = vector_groups(spark.createDataFrame([(i, v.tolist(), "x") for i, v in enumerate(rows)], "vec_id long, embedding array<double>, label string"))
+    assert {r.vec_id: (r.n_links, r.component_id) for r in got.collect()} == {i: (near[i].sum(), root[i]) for i in range(len(rows))}
+
+
+def test_more_signs_need_more_passes():
+    needed = [passes_needed(0.98, depth, 1e-9) for depth in (4, 8, 16, 30)]
+    assert needed == sorted(needed) and needed[0] > 10 and passes_needed(1.0, 8, 1e-9) == 1
+
+
 def test_empty_tables(spark):
     empty = frame(spark, [(1, "a")]).where("false")
     for run in (exact_copies, drop_exact_copies, simhash_groups, drop_near_copies, remove_repeats):
