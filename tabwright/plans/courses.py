@@ -167,12 +167,14 @@ FULL OUTER JOIN (SELECT instructor_id, count(DISTINCT section_uuid) AS sections
 def term_section_type_pivot(spark: SparkSession, base_dir: str) -> DataFrame:
     """Sections per term, one column per section type found in the data, plus the total.
 
-    The type values are discovered with one extra distinct job (capped by
-    ``spark.sql.pivotMaxValues``); a type with no section in a term is NULL.
+    The type values are discovered with one extra distinct job, however many there are; sections
+    without a type count under ``null``. A type with no section in a term is NULL.
     """
-    sections = read_table(spark, base_dir, "sections")
-    wide = sections.groupBy("term_code").pivot("section_type").count()
-    types = [c for c in wide.columns if c != "term_code"]
+    sections = read_table(spark, base_dir, "sections").select(
+        "term_code", F.coalesce("section_type", F.lit("null")).alias("section_type"))
+    found = {r["section_type"] for r in sections.select("section_type").distinct().collect()}
+    types = sorted(found, key=lambda t: (t != "null", t))
+    wide = sections.groupBy("term_code").pivot("section_type", types).count()
     total = sum((F.coalesce(F.col(f"`{t}`"), F.lit(0)) for t in types), F.lit(0).cast("bigint"))
     return wide.withColumn("total", total)
 

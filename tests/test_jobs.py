@@ -12,7 +12,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
 
 from tabwright.functions.text import english_stop_words
-from tabwright.plans import cards, jobs, mixes, quiz, recipes, restaurants, trending
+from tabwright.plans import cards, courses, jobs, mixes, quiz, recipes, restaurants, trending
 from tabwright.sources import read_table
 from tests.conftest import data_root
 
@@ -293,3 +293,12 @@ def test_room_types_train_with_many_groups(spark):
     rows = spark.createDataFrame([(f"g{i % 200}", float(i % 2)) for i in range(800)], "g string, label double")
     indexed = StringIndexer(inputCol="g", outputCol="i").fit(rows).transform(rows).withMetadata("i", {})
     DecisionTreeClassifier().fit(VectorAssembler(inputCols=["i"], outputCol="features").transform(indexed))
+
+
+def test_section_types_beyond_the_pivot_limit(spark, base):
+    wide = courses.term_section_type_pivot(spark, base)
+    spark.conf.set("spark.sql.pivotMaxValues", "2")
+    try:
+        assert courses.term_section_type_pivot(spark, base).columns == wide.columns and len(wide.columns) > 4
+    finally:
+        spark.conf.unset("spark.sql.pivotMaxValues")
