@@ -1,7 +1,8 @@
 """Price change events per listing from a stream of scrapes, with per-listing state.
 
 ``applyInPandasWithState`` keeps, for each listing, the time and price text of its latest
-scrape across micro-batches. Each batch's scrapes of a listing are ordered by time (copies of
+scrape across micro-batches. Listings share their calls by hash bucket, as a call for each would cost
+far more than its few scrapes. Each batch's scrapes of a listing are ordered by time (copies of
 a scrape collapse), compared with the previous one (the stored one first), and every
 difference, NULL compared as a value, is emitted. Scrapes not newer than the stored one are
 replays and are ignored. The Parquet file sink and the state store share the checkpoint, so a
@@ -20,35 +21,42 @@ from pyspark.sql.streaming.state import GroupStateTimeout
 from pyspark.sql.types import StructType
 
 OUTPUT = "listing_id long, scraped_at timestamp_ntz, old_price string, new_price string"
-STATE = "last_at timestamp_ntz, last_price string, has_price boolean"
+#: Per listing of a bucket its id, and the time (microseconds) and price text of its latest scrape.
+STATE = "listing array<string>, last_at array<long>, last_price array<string>"
 
 
 def start(spark: SparkSession, source_dir: str, schema: StructType, sink_dir: str,
-          checkpoint_dir: str, files_per_batch: int = 1) -> StreamingQuery:
+          checkpoint_dir: str, files_per_batch: int = 1, buckets: int = 4096) -> StreamingQuery:
+    """Stream the changes to ``sink_dir``. A checkpoint is bound to its number of ``buckets``."""
     stream = (spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
-              .parquet(source_dir).select("listing_id", "scraped_at", "price"))
+              .parquet(source_dir).select(F.pmod(F.hash("listing_id"), F.lit(buckets)).alias("bucket"),
+                                          F.col("listing_id").cast("string").alias("listing"), "scraped_at", "price"))
 
     # Defined here so that it travels to the Python workers by value, with no package import.
     def _changes(key, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-        frames = [b for b in batches]
-        rows = pd.concat(frames) if frames else pd.DataFrame(columns=["scraped_at", "price"])
-        rows = rows.drop_duplicates(subset=["scraped_at"]).sort_values("scraped_at")
-        last_at, last_price = None, None
-        if state.exists:
-            last_at, last_price, _ = state.get
+        last = {listing: (at, price) for listing, at, price in zip(*state.get)} if state.exists else {}
+        scrapes = {}
+        for batch in batches:
+            times = batch["scraped_at"].astype("datetime64[us]").astype("int64")
+            for listing, at, price in zip(batch["listing"].tolist(), times.tolist(), batch["price"].tolist()):
+                scrapes.setdefault((at, listing), price if isinstance(price, str) else None)
         out = []
-        for at, price in zip(rows["scraped_at"], rows["price"]):
-            price = None if pd.isna(price) else price
-            if last_at is not None and at <= last_at:
-                continue
-            if last_at is not None and price != last_price:
-                out.append((key[0], at, last_price, price))
-            last_at, last_price = at, price
-        if last_at is not None:
-            state.update((last_at, last_price, last_price is not None))
-        yield pd.DataFrame(out, columns=["listing_id", "scraped_at", "old_price", "new_price"])
+        for at, listing in sorted(scrapes, key=lambda scrape: scrape[0]):
+            price = scrapes[at, listing]
+            if listing in last:
+                last_at, last_price = last[listing]
+                if at <= last_at:
+                    continue
+                if price != last_price:
+                    out.append((None if listing is None else int(listing), at, last_price, price))
+            last[listing] = at, price
+        state.update(([*last], [at for at, _ in last.values()], [price for _, price in last.values()]))
+        if out:
+            listings, times, old, new = zip(*out)
+            yield pd.DataFrame({"listing_id": pd.array(listings, "Int64"), "scraped_at": pd.to_datetime(times, unit="us"),
+                                "old_price": old, "new_price": new})
 
-    changes = stream.groupBy("listing_id").applyInPandasWithState(
+    changes = stream.groupBy("bucket").applyInPandasWithState(
         _changes, OUTPUT, STATE, "append", GroupStateTimeout.NoTimeout)
     return (changes.writeStream.format("parquet").option("path", sink_dir)
             .option("checkpointLocation", checkpoint_dir).outputMode("append")

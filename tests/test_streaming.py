@@ -75,6 +75,19 @@ def test_price_changes_with_state_and_replays(spark, tmp_path):
     assert got == [(1, t + 2 * d, "10", "12"), (2, t + d, None, "5"), (2, t + 2 * d, "5", None)]
 
 
+def test_price_changes_of_listings_that_share_a_bucket(spark, tmp_path):
+    schema = "listing_id long, scraped_at timestamp_ntz, price string"
+    src, sink, ckpt = (str(tmp_path / n) for n in ("src", "sink", "ckpt"))
+    os.makedirs(src)
+    t, d = dt.datetime(2024, 1, 1), dt.timedelta(days=1)
+    # Invented scrapes, made up for the test.
+    _drop(spark, [(i, t, str(i)) for i in range(20)], schema, src, "a.parquet", 1_700_000_000)
+    _drop(spark, [(i, t + d, str(i - i % 2)) for i in range(20)], schema, src, "b.parquet", 1_700_000_001)
+    price_changes.start(spark, src, spark.createDataFrame([], schema).schema, sink, ckpt, buckets=3).awaitTermination()
+    got = sorted(tuple(r) for r in spark.read.parquet(sink).collect())
+    assert got == [(i, t + d, str(i), str(i - 1)) for i in range(1, 20, 2)]
+
+
 def test_trending_current_table_keeps_latest_capture(spark, tmp_path):
     schema = ("video_id string, trending_date string, channel_title string, views string, "
               "likes string, dislikes string, comment_count string, captured_at timestamp_ntz")
