@@ -1,5 +1,5 @@
-"""Clustering jobs on MLlib: k-means, bisecting k-means and Gaussian mixtures, plus exact
-cost and silhouette computed from per-cluster statistics.
+"""Clustering jobs on MLlib: k-means and Gaussian mixtures, plus an exact silhouette computed from
+per-cluster statistics.
 
 Centers are at most k x d numbers, so they travel inside the query plan as literals; every
 per-row distance is then a JVM-side array expression and no row is ever paired with another.
@@ -10,7 +10,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.ml.clustering import BisectingKMeans, GaussianMixture, KMeans
+from pyspark.ml.clustering import GaussianMixture, KMeans
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -44,31 +44,6 @@ def assign(features: DataFrame, centers, col: str = "features") -> DataFrame:
         "cluster", F.col("_near.cluster")).withColumn("distance", F.col("_near.distance")).drop("_near")
 
 
-def cost_of(features: DataFrame, centers, col: str = "features") -> tuple[float, int]:
-    """(sum of squared distances to the nearest center, number of non-empty clusters)."""
-    a = assign(features, centers, col)
-    row = a.agg(F.sum("distance").alias("cost"), F.count_distinct("cluster").alias("n")).first()
-    return float(row["cost"]), int(row["n"])
-
-
-def cost_sweep(features: DataFrame, ks: Sequence[int], seed: int = 1, threads: int = 8,
-               col: str = "features") -> list[dict]:
-    """k-means and bisecting k-means fits for every k, run concurrently over cached features."""
-    def one(job):
-        algorithm, k = job
-        if algorithm == "kmeans":
-            model = fit_kmeans(features, k, seed, col=col)
-        else:
-            model = BisectingKMeans(k=k, seed=seed, featuresCol=col).fit(features)
-        centers = [list(c) for c in model.clusterCenters()]
-        cost, n = cost_of(features, centers, col)
-        return {"algorithm": algorithm, "k": k, "cost": cost, "clusters": n}
-
-    jobs = [(a, k) for a in ("kmeans", "bisecting") for k in ks]
-    with ThreadPoolExecutor(max_workers=threads) as pool:
-        return list(pool.map(one, jobs))
-
-
 def elbow(points: Sequence[tuple[int, float]]) -> tuple[int, float] | None:
     """The k of a falling cost curve nearest the origin corner once both axes are scaled to
     [0, 1], that is the k maximizing 1 - x - y; ties to the smaller k."""

@@ -7,9 +7,10 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabwright.learning.clustering import (assign, cost_sweep, elbow, fit_gaussian_mixture,
-                                           fit_kmeans, likelihood_sweep, mixture_components, silhouette)
+from tabwright.learning.clustering import (assign, elbow, fit_gaussian_mixture, fit_kmeans,
+                                           likelihood_sweep, mixture_components, silhouette)
 from tabwright.learning.prep import fit_mean_fill, fit_minmax, fit_skew_correction, fit_winsorize, q
+from tabwright.learning.sweeps import cost_sweep
 from tabwright.operators.profile import describe_numeric, missing_profile, numeric_columns
 from tabwright.plans._shared import reuse
 from tabwright.session import work_path
@@ -219,7 +220,7 @@ def _sweep(spark, base_dir):
 
 def cluster_cost_sweep(spark: SparkSession, base_dir: str) -> DataFrame:
     """Within-cluster squared error of k-means and bisecting k-means for k = 2..49, and the
-    k-means minus bisecting difference at every fifth k. Fits run concurrently."""
+    k-means minus bisecting difference at every fifth k. All fits share each pass over the rows."""
     rows = _sweep(spark, base_dir)
     by = {(r["algorithm"], r["k"]): r["cost"] for r in rows}
     out = []
