@@ -98,6 +98,20 @@ def with_folds(df: DataFrame, key: str, folds: int = 2, col: str = "fold") -> Da
     return df.withColumn(col, F.floor(key_fraction(key, "fold") * folds).cast("int"))
 
 
+def for_many_fits(rows: DataFrame, rows_per_task: int = 500_000) -> DataFrame:
+    """``rows`` persisted in no more partitions than run at once, unless these would pass ``rows_per_task``.
+
+    Fits run thousands of short jobs, and each task costs time and a report to the session's driver."""
+    rows = rows.persist()
+    most = max(rows.sparkSession.sparkContext.defaultParallelism, rows.count() // rows_per_task)
+    if rows.rdd.getNumPartitions() <= most:
+        return rows
+    fewer = rows.coalesce(most).persist()
+    fewer.count()
+    rows.unpersist()
+    return fewer
+
+
 def tune(candidate: Candidate, train: DataFrame, evaluator, folds: int = 2,
          parallelism: int = 4):
     """Cross-validate ``candidate`` over its grid on ``train`` (which carries ``fold``).

@@ -220,7 +220,7 @@ def fraud_training_data(spark: SparkSession, base_dir: str):
         prep = fraud_feature_pipeline().fit(train_raw)
         cols = ["job_id", "label", "fold", "features"]
         # Trees need a bin for each value of a nominal feature; as a number, any count of values works.
-        prepare = lambda df: prep.transform(df).select(*cols).withMetadata("features", {}).persist()
+        prepare = lambda df: reg.for_many_fits(prep.transform(df).select(*cols).withMetadata("features", {}))
         return prepare(train_raw), prepare(ads.where(F.col("split") == "test")), prep
     return reuse(read_table(spark, base_dir, "job_ads"), "fraud-data", build)
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tabwright.learning import evaluation
 from tabwright.learning.clustering import elbow, silhouette
+from tabwright.learning.models import for_many_fits
 from tabwright.learning.prep import fit_mean_fill, fit_minmax, fit_skew_correction, fit_winsorize
 from tabwright.learning.runs import Run, log_runs, read_runs
 from tabwright.learning.stats import anova_f, f_survival
@@ -139,3 +140,12 @@ def test_run_log_appends_and_flags_best(spark, tmp_path):
     assert len(runs) == 5 and runs["b"]["best"] and runs["y"]["best"]
     assert not runs["a"]["best"] and not runs["c"]["best"]
     assert len({r["run_id"] for r in runs.values()}) == 5
+
+
+def test_rows_for_many_fits_lie_in_few_partitions(spark):
+    cores = spark.sparkContext.defaultParallelism
+    scattered = spark.range(1000).repartition(5 * cores, "id")
+    kept = for_many_fits(scattered)
+    assert kept.rdd.getNumPartitions() == cores and kept.distinct().count() == 1000
+    assert for_many_fits(spark.range(0, 1000, 1, 3 * cores), rows_per_task=1000 // (2 * cores)).rdd.getNumPartitions() > cores
+    assert for_many_fits(spark.range(10).coalesce(1)).rdd.getNumPartitions() == 1
