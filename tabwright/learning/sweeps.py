@@ -56,10 +56,19 @@ def _nearest(rows: np.ndarray, centers: np.ndarray, ends: np.ndarray) -> np.ndar
 
     ``centers`` holds the fits' centers one after the other, up to each of ``ends``."""
     lengths = (centers ** 2).sum(axis=1) / 2
-    closeness = np.column_stack([rows, np.ones(len(rows))]) @ np.column_stack([centers, -lengths]).T
-    if np.isnan(rows.sum() + centers.sum()):
-        closeness[np.isnan(closeness)] = -np.inf
-    return np.stack([closeness[:, a:b].argmax(axis=1) + a for a, b in zip([0, *ends], ends)])
+    points, planes = np.column_stack([rows, np.ones(len(rows))]).T, np.column_stack([centers, -lengths])
+    unclear = not np.isfinite(rows.sum() + centers.sum())
+
+    def nearest(a, b):
+        # One fit at a time, so that its numbers stay in the processor's cache.
+        closeness = planes[a:b] @ points
+        if unclear:
+            closeness[np.isnan(closeness)] = -np.inf
+        # Earlier centers count more, so the largest count is that of the first of the nearest.
+        counts = np.arange(b - a, 0, -1, dtype=np.min_scalar_type(b - a))[:, None]
+        return b - ((closeness == closeness.max(axis=0)) * counts).max(axis=0).astype(np.int64)
+
+    return np.stack([nearest(a, b) for a, b in zip([0, *ends], ends)])
 
 
 def _sums(rows: np.ndarray, cell: np.ndarray, cells: int) -> np.ndarray:
@@ -144,19 +153,25 @@ def _bisecting(blocks: DataFrame, dims: int, ks: Sequence[int], seed: int) -> li
 
 
 def cost_sweep(features: DataFrame, ks: Sequence[int], seed: int = 1, threads: int = 8, col: str = "features",
-               max_iter: int = 300, tol: float = 1e-6) -> list[dict]:
-    """k-means and bisecting k-means fits for every k over cached features: per fit the sum of squared
+               max_iter: int = 300, tol: float = 1e-6,
+               algorithms: Sequence[str] = ("kmeans", "bisecting")) -> list[dict]:
+    """Fits of k-means, bisecting k-means or both for every k over cached features: per fit the sum of squared
     distances to the nearest center, and the number of non-empty clusters.
 
     k-means starts from MLlib's k-means|| centers, and ends when no center moves more than ``tol`` (then
     each center is the mean of its members) or after ``max_iter`` passes."""
-    def start(k):
-        return np.array(KMeans(k=k, seed=seed, maxIter=0, featuresCol=col).fit(features).clusterCenters())
+    # MLlib keeps the vectors themselves of a table that isn't cached; a cached one it decodes in every pass.
+    vectors = features.select(col)
 
-    with ThreadPoolExecutor(max_workers=threads) as pool:
-        starts = list(pool.map(start, ks))
-    dims, blocks = starts[0].shape[1], _blocks(features, col)
-    fits = _kmeans(blocks, starts, max_iter, tol) + _bisecting(blocks, dims, ks, seed)
+    def start(k):
+        return np.array(KMeans(k=k, seed=seed, maxIter=0, featuresCol=col).fit(vectors).clusterCenters())
+
+    dims, blocks, fits = len(vectors.first()[0]), _blocks(features, col), []
+    if "kmeans" in algorithms:
+        with ThreadPoolExecutor(max_workers=threads) as pool:
+            fits += _kmeans(blocks, list(pool.map(start, ks)), max_iter, tol)
+    if "bisecting" in algorithms:
+        fits += _bisecting(blocks, dims, ks, seed)
     centers, ends = np.vstack(fits), np.cumsum([len(f) for f in fits])
 
     def costs(rows):
@@ -168,4 +183,4 @@ def cost_sweep(features: DataFrame, ks: Sequence[int], seed: int = 1, threads: i
     totals = np.split(_totals(blocks, dims, (len(centers), 2), costs), ends[:-1])
     blocks.unpersist()
     return [{"algorithm": a, "k": k, "cost": float(t[:, 0].sum()), "clusters": int((t[:, 1] > 0).sum())}
-            for (a, k), t in zip(((a, k) for a in ("kmeans", "bisecting") for k in ks), totals)]
+            for (a, k), t in zip(((a, k) for a in ("kmeans", "bisecting") if a in algorithms for k in ks), totals)]

@@ -210,18 +210,18 @@ def card_silhouette(spark: SparkSession, base_dir: str) -> DataFrame:
     return spark.createDataFrame([(value, k)], "silhouette double, k int")
 
 
-def _sweep(spark, base_dir):
+def _sweep(spark, base_dir, algorithm):
 
     def build():
         feats = card_features(spark, base_dir).persist()
-        return cost_sweep(feats, SWEEP_KS, seed=1)
-    return reuse(read_table(spark, base_dir, "card_accounts"), "card-sweep", build)
+        return cost_sweep(feats, SWEEP_KS, seed=1, algorithms=[algorithm])
+    return reuse(read_table(spark, base_dir, "card_accounts"), f"card-sweep-{algorithm}", build)
 
 
 def cluster_cost_sweep(spark: SparkSession, base_dir: str) -> DataFrame:
     """Within-cluster squared error of k-means and bisecting k-means for k = 2..49, and the
     k-means minus bisecting difference at every fifth k. All fits share each pass over the rows."""
-    rows = _sweep(spark, base_dir)
+    rows = _sweep(spark, base_dir, "kmeans") + _sweep(spark, base_dir, "bisecting")
     by = {(r["algorithm"], r["k"]): r["cost"] for r in rows}
     out = []
     for r in rows:
@@ -235,8 +235,7 @@ def cluster_cost_sweep(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def choose_k_elbow(spark: SparkSession, base_dir: str) -> DataFrame:
     """The elbow of the k-means cost curve: the k maximizing 1 - x - y on scaled axes."""
-    points = sorted((r["k"], r["cost"]) for r in _sweep(spark, base_dir)
-                    if r["algorithm"] == "kmeans")
+    points = sorted((r["k"], r["cost"]) for r in _sweep(spark, base_dir, "kmeans"))
     k, cost = elbow(points)
     return spark.createDataFrame([(k, cost, len(points))], "k_elbow int, cost double, n_points int")
 

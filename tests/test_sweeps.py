@@ -5,7 +5,7 @@ import pytest
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.linalg import Vectors
 
-from tabwright.learning.sweeps import cost_sweep
+from tabwright.learning.sweeps import _nearest, cost_sweep
 
 
 @pytest.fixture(scope="module")
@@ -41,3 +41,20 @@ def test_more_fits_take_few_more_jobs(spark, features):
 def test_equal_points_make_one_cluster(spark):
     same = spark.createDataFrame([(Vectors.dense([3.0, 4.0]),)] * 5, ["features"]).persist()
     assert [(r["cost"], r["clusters"]) for r in cost_sweep(same, [2, 3])] == [(0.0, 1)] * 4
+
+
+def test_one_algorithm_alone_gives_the_same_costs(features):
+    both = cost_sweep(features, [2])
+    for algorithm in ("kmeans", "bisecting"):
+        alone = cost_sweep(features, [2], algorithms=[algorithm])
+        expected = [r for r in both if r["algorithm"] == algorithm]
+        assert [(r["k"], r["clusters"]) for r in alone] == [(r["k"], r["clusters"]) for r in expected]
+        assert [r["cost"] for r in alone] == pytest.approx([r["cost"] for r in expected])
+
+
+def test_nearest_center_is_the_first_of_several():
+    rows = np.array([[0.0], [2.0], [np.nan], [9.0]])
+    centers = np.array([[1.0], [1.0], [3.0], *[[float(i)] for i in range(300)]])
+    assert _nearest(rows, centers, np.array([3, 303])).tolist() == [[0, 0, 0, 2], [3, 5, 3, 12]]
+    endless = np.array([[np.inf, -np.inf]])
+    assert _nearest(endless, np.array([[1.0, 1.0], [2.0, 2.0]]), np.array([2])).tolist() == [[0]]
