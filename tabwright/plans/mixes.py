@@ -254,14 +254,19 @@ def _strength_split(spark, base_dir):
     return rows
 
 
+def strength_training_data(spark: SparkSession, base_dir: str):
+    """(train, test, preparation) on prepared features; cached."""
+    rows = _strength_split(spark, base_dir)
+    prep = PipelineModel(stages=strength_pipeline().getStages()[:2])
+    cols = ["mix_id", "fold", "features", F.col(LABEL).cast("double").alias("label")]
+    train, test = (reg.for_many_fits(prep.transform(rows.where(F.col("split") == part)).select(*cols))
+                   for part in ("train", "test"))
+    return train, test, prep
+
+
 def _strength_board(spark, base_dir, again=False):
     def build():
-        rows = _strength_split(spark, base_dir)
-        pipe = strength_pipeline()
-        prep = PipelineModel(stages=pipe.getStages()[:2])
-        cols = ["mix_id", "fold", "features", F.col(LABEL).cast("double").alias("label")]
-        train = prep.transform(rows.where(F.col("split") == "train")).select(*cols).persist()
-        test = prep.transform(rows.where(F.col("split") == "test")).select(*cols).persist()
+        train, test, prep = strength_training_data(spark, base_dir)
         board, fitted = reg.regressor_leaderboard(train, test, reg.regressor_candidates())
         log_runs(spark, work_path(spark, "run_log", fresh=False), "strength_regressor",
                  [Run(r["regressor"], reg.SEED, "70/30 by mix_id", r["param_map"],

@@ -75,6 +75,18 @@ def test_training_history_decreases(spark, base):
     assert len({r["iterations"] for r in rows}) == 1 and rows[0]["iterations"] <= 20
 
 
+def test_strength_rows_lie_in_few_partitions_for_the_fits(spark, base):
+    usual = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "50")
+    try:
+        train, test, _ = mixes.strength_training_data(spark, base)
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", usual)
+    most = spark.sparkContext.defaultParallelism
+    assert train.rdd.getNumPartitions() <= most and test.rdd.getNumPartitions() <= most
+    assert train.count() + test.count() == mixes._strength_split(spark, base).count()
+
+
 def test_strength_leaderboard_and_run_log(spark, base):
     board = mixes.strength_regressor_leaderboard(spark, base).collect()
     assert {r["regressor"] for r in board} == {"linear_regression", "decision_tree",
