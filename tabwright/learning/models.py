@@ -18,9 +18,9 @@ from pyspark.ml.classification import (DecisionTreeClassifier, GBTClassifier, Li
                                        LogisticRegression, MultilayerPerceptronClassifier,
                                        NaiveBayes, OneVsRest, RandomForestClassifier)
 from pyspark.ml.evaluation import BinaryClassificationEvaluator, MulticlassClassificationEvaluator, RegressionEvaluator
-from pyspark.ml.regression import (DecisionTreeRegressor, GBTRegressor, LinearRegression,
+from pyspark.ml.regression import (DecisionTreeRegressor, GBTRegressionModel, GBTRegressor, LinearRegression,
                                    RandomForestRegressor)
-from pyspark.ml.tuning import CrossValidator, ParamGridBuilder
+from pyspark.ml.tuning import ParamGridBuilder
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -112,12 +112,25 @@ def for_many_fits(rows: DataFrame, rows_per_task: int = 500_000) -> DataFrame:
     return fewer
 
 
+def first_trees(model, rows: DataFrame, count: int, score: str) -> DataFrame:
+    """``rows`` with the predictions of a boosted model's first ``count`` trees, which are those of a fit
+    with as many iterations; a classifier's margin is in ``score``."""
+    total = F.lit(0.0)
+    for i, (tree, weight) in enumerate(zip(model.trees[:count], model.treeWeights)):
+        rows = tree.setFeaturesCol(model.getFeaturesCol()).setPredictionCol(f"_tree_{i}").transform(rows)
+        total += F.col(f"_tree_{i}") * weight
+    if isinstance(model, GBTRegressionModel):
+        return rows.withColumn("prediction", total)
+    return rows.withColumn(score, total).withColumn("prediction", (total > 0).cast("double"))
+
+
 def tune(candidate: Candidate, train: DataFrame, evaluator, folds: int = 2,
          parallelism: int = 4):
     """Cross-validate ``candidate`` over its grid on ``train`` (which carries ``fold``).
 
     Returns (fitted model, chosen parameters as text). A candidate without a grid is fitted
-    once on all training rows.
+    once on all training rows. The folds are fitted side by side. Settings of boosted trees that
+    differ only in the number of iterations share the longest fit.
     """
     est = candidate.build()
     inner = est.getClassifier() if isinstance(est, OneVsRest) else None
@@ -126,14 +139,29 @@ def tune(candidate: Candidate, train: DataFrame, evaluator, folds: int = 2,
         model = est.fit(train, maps[0]) if maps else est.fit(train)
         chosen = {p.name: v for p, v in (maps[0].items() if maps else [])}
         return model, chosen
-    cv = CrossValidator(estimator=est, estimatorParamMaps=maps, evaluator=evaluator,
-                        numFolds=folds, foldCol="fold", parallelism=parallelism, seed=SEED)
-    cv_model = cv.fit(train)
-    metrics = [m if m == m else float("-inf") for m in cv_model.avgMetrics]
-    if not evaluator.isLargerBetter():
-        metrics = [-m for m in metrics]
+
+    boosted = isinstance(est, (GBTClassifier, GBTRegressor))
+    settings = [{p.name: v for p, v in m.items()} for m in maps]
+    alike: dict[tuple, list[int]] = {}
+    for i, setting in enumerate(settings):
+        key = tuple((name, v) for name, v in setting.items() if not (boosted and name == "maxIter"))
+        alike.setdefault(key, []).append(i)
+
+    def scores(fold: int, members: list[int]) -> list[tuple[int, float]]:
+        held_out = train.where(F.col("fold") == fold)
+        longest = max(members, key=lambda i: settings[i].get("maxIter", 0))
+        model = est.fit(train.where(F.col("fold") != fold), maps[longest])
+        return [(i, evaluator.evaluate(
+            model.transform(held_out) if i == longest
+            else first_trees(model, held_out, settings[i]["maxIter"], candidate.score_col))) for i in members]
+
+    with ThreadPoolExecutor(max_workers=parallelism) as pool:
+        fits = [pool.submit(scores, fold, members) for members in alike.values() for fold in range(folds)]
+        found = [score for fit in fits for score in fit.result()]
+    sign = 1 if evaluator.isLargerBetter() else -1
+    metrics = [sum(sign * m if m == m else float("-inf") for j, m in found if j == i) for i in range(len(maps))]
     best = max(range(len(metrics)), key=lambda i: metrics[i])
-    return cv_model.bestModel, {p.name: v for p, v in maps[best].items()}
+    return est.fit(train, maps[best]), settings[best]
 
 
 def params_text(params: dict) -> str:
@@ -142,7 +170,7 @@ def params_text(params: dict) -> str:
 
 def classifier_leaderboard(train: DataFrame, test: DataFrame, candidates: list[Candidate],
                            n_classes: int, positive: float = 1.0, label: str = "label",
-                           parallelism: int = 2, threads: int = 4):
+                           parallelism: int = 2, threads: int = 8):
     """Tune and score every candidate; returns (rows, {name: fitted model}).
 
     Candidates are tuned concurrently (Spark schedules their jobs side by side). A candidate
@@ -188,7 +216,7 @@ def classifier_leaderboard(train: DataFrame, test: DataFrame, candidates: list[C
 
 
 def regressor_leaderboard(train: DataFrame, test: DataFrame, candidates: list[Candidate],
-                          label: str = "label", parallelism: int = 2, threads: int = 4):
+                          label: str = "label", parallelism: int = 2, threads: int = 8):
     """Tune every regressor by RMSE (concurrently) and score train and test; returns
     (rows, models)."""
     evaluator = RegressionEvaluator(labelCol=label, metricName="rmse")

@@ -3,12 +3,15 @@ import os
 import random
 
 import numpy as np
+from pyspark.ml.classification import GBTClassifier
+from pyspark.ml.evaluation import BinaryClassificationEvaluator, RegressionEvaluator
 from pyspark.ml.linalg import Vectors
+from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import functions as F
 
 from tabwright.learning import evaluation
 from tabwright.learning.clustering import elbow, silhouette
-from tabwright.learning.models import for_many_fits
+from tabwright.learning.models import Candidate, first_trees, for_many_fits, tune
 from tabwright.learning.prep import fit_mean_fill, fit_minmax, fit_skew_correction, fit_winsorize
 from tabwright.learning.runs import Run, log_runs, read_runs
 from tabwright.learning.stats import anova_f, f_survival
@@ -149,3 +152,23 @@ def test_rows_for_many_fits_lie_in_few_partitions(spark):
     assert kept.rdd.getNumPartitions() == cores and kept.distinct().count() == 1000
     assert for_many_fits(spark.range(0, 1000, 1, 3 * cores), rows_per_task=1000 // (2 * cores)).rdd.getNumPartitions() > cores
     assert for_many_fits(spark.range(10).coalesce(1)).rdd.getNumPartitions() == 1
+
+
+def test_boosted_settings_share_the_longest_fit(spark, monkeypatch):
+    rows = [(i % 2, Vectors.dense([i % 7, i % 11]), float(i % 7 > i % 11), float((i % 7) * (i % 11))) for i in range(400)]
+    df = spark.createDataFrame(rows, ["fold", "features", "label", "product"]).coalesce(2).persist()
+    for build, evaluator in (
+            (lambda: GBTRegressor(labelCol="product", seed=42), RegressionEvaluator(labelCol="product")),
+            (lambda: GBTClassifier(seed=42), BinaryClassificationEvaluator(rawPredictionCol="probability"))):
+        short, long = (build().setMaxIter(n).fit(df) for n in (2, 4))
+        both = short.transform(df).withColumnRenamed("prediction", "own")
+        both = first_trees(long, both.drop("probability"), 2, "probability")
+        assert both.where(F.abs(F.col("own") - F.col("prediction")) > 1e-9).count() == 0
+        fitted = []
+        kind = type(build())
+        with monkeypatch.context() as patch:
+            fit = kind._fit
+            patch.setattr(kind, "_fit", lambda self, data: fitted.append(self.getMaxIter()) or fit(self, data))
+            model, chosen = tune(Candidate("gbt", build, {"maxIter": [2, 4]}), df, evaluator)
+        assert sorted(fitted[:2]) == [4, 4] and len(fitted) == 3
+        assert model.getNumTrees == chosen["maxIter"] == fitted[2]
