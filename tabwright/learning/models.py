@@ -98,13 +98,14 @@ def with_folds(df: DataFrame, key: str, folds: int = 2, col: str = "fold") -> Da
     return df.withColumn(col, F.floor(key_fraction(key, "fold") * folds).cast("int"))
 
 
-def for_many_fits(rows: DataFrame, rows_per_task: int = 500_000) -> DataFrame:
+def for_many_fits(rows: DataFrame, rows_per_task: int = 500_000, waves: int = 1) -> DataFrame:
     """``rows`` persisted in no more partitions than run at once, unless these would pass ``rows_per_task``.
 
-    Fits run thousands of short jobs, and each task costs time and a report to the session's driver."""
+    Fits run thousands of short jobs, and each task costs time and a report to the session's driver.
+    Rows that need no more than ``waves`` times as many tasks stay as they are dealt."""
     rows = rows.persist()
     most = max(rows.sparkSession.sparkContext.defaultParallelism, rows.count() // rows_per_task)
-    if rows.rdd.getNumPartitions() <= most:
+    if rows.rdd.getNumPartitions() <= waves * most:
         return rows
     fewer = rows.coalesce(most).persist()
     fewer.count()

@@ -259,7 +259,8 @@ def strength_training_data(spark: SparkSession, base_dir: str):
     rows = _strength_split(spark, base_dir)
     prep = PipelineModel(stages=strength_pipeline().getStages()[:2])
     cols = ["mix_id", "fold", "features", F.col(LABEL).cast("double").alias("label")]
-    train, test = (reg.for_many_fits(prep.transform(rows.where(F.col("split") == part)).select(*cols))
+    # Trees draw and add up rows by partition, so a few more than needed are left as they are.
+    train, test = (reg.for_many_fits(prep.transform(rows.where(F.col("split") == part)).select(*cols), waves=2)
                    for part in ("train", "test"))
     return train, test, prep
 
